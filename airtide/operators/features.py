@@ -47,10 +47,10 @@ LONG_FRAME_ROWS = 100
 def _rolling_stats(frame: DataFrame, spec: WindowSpec, means: dict, stds: dict) -> DataFrame:
     """Trailing means and sample deviations of ``aqi`` over row frames.
 
-    Long frames come from running sums of the values centred on the
-    partition's first value (count, sum, sum of squares), differenced over
-    the frame length with ``lag``: linear in the rows, exact for the means of
-    float readings, and stable for the deviations.  A frame with no value gives
+    Long frames come from running counts and sums differenced over the frame
+    length with ``lag``: linear in the rows.  Sums of float readings are exact
+    in double precision, so the means equal a direct average; the deviations
+    use sums of values centred on the partition's first value, for stability.  A frame with no value gives
     NULL, as does a deviation over fewer than two values.
     """
     x = F.col("aqi").cast("double")
@@ -65,16 +65,18 @@ def _rolling_stats(frame: DataFrame, spec: WindowSpec, means: dict, stds: dict)
         frame = frame.withColumn("_ref", F.first(x, ignorenulls=True).over(whole))
         d = x - F.col("_ref")
         frame = frame.withColumns({"_c": F.count(x).over(running),
+                                   "_t": F.coalesce(F.sum(x).over(running), F.lit(0.0)),
                                    "_s": F.coalesce(F.sum(d).over(running), F.lit(0.0)),
                                    "_q": F.coalesce(F.sum(d * d).over(running), F.lit(0.0))})
         for n in long_frames:
             c = F.col("_c") - F.coalesce(F.lag("_c", n).over(spec), F.lit(0))
+            total = F.col("_t") - F.coalesce(F.lag("_t", n).over(spec), F.lit(0.0))
             sm = F.col("_s") - F.coalesce(F.lag("_s", n).over(spec), F.lit(0.0))
             sq = F.col("_q") - F.coalesce(F.lag("_q", n).over(spec), F.lit(0.0))
-            frame = frame.withColumns({f"_c{n}": c, f"_s{n}": sm, f"_q{n}": sq})
+            frame = frame.withColumns({f"_c{n}": c, f"_t{n}": total, f"_s{n}": sm, f"_q{n}": sq})
         for name, n in means.items():
             if n >= LONG_FRAME_ROWS:
-                cols[name] = F.when(F.col(f"_c{n}") > 0, F.col("_ref") + F.col(f"_s{n}") / F.col(f"_c{n}"))
+                cols[name] = F.when(F.col(f"_c{n}") > 0, F.col(f"_t{n}") / F.col(f"_c{n}"))
         for name, n in stds.items():
             c, sm, sq = F.col(f"_c{n}"), F.col(f"_s{n}"), F.col(f"_q{n}")
             var = F.greatest((sq - sm * sm / c) / (c - 1), F.lit(0.0))
@@ -82,7 +84,7 @@ def _rolling_stats(frame: DataFrame, spec: WindowSpec, means: dict, stds: dict)
     for name, n in stds.items():
         if n < LONG_FRAME_ROWS:
             cols[name] = F.stddev_samp(x).over(spec.rowsBetween(-(n - 1), 0))
-    helpers = ["_ref", "_c", "_s", "_q"] + [f"{p}{n}" for n in long_frames for p in ("_c", "_s", "_q")]
+    helpers = ["_ref", "_c", "_t", "_s", "_q"] + [f"{p}{n}" for n in long_frames for p in ("_c", "_t", "_s", "_q")]
     return frame.withColumns(cols).drop(*helpers)
 
 

@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
+# Local sessions run every task in the driver's JVM, so the heap is the only memory setting.
+LOCAL_DRIVER_MEMORY = "16g"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "airtide",
@@ -40,6 +42,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master.startswith("local"):
+        builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from airtide.functions.calendar import calendar_columns, cyclical_columns
 from airtide.operators.series import row_windows
-from airtide.schemas import (CHANGE_RATES, FEATURE_TABLE_COLUMNS, HORIZONS, LAGS, POLLUTANTS, ROLLING, SERIES_KEY,
-                             TARGETS)
+from airtide.schemas import (CHANGE_RATES, FEATURE_TABLE_COLUMNS, HORIZONS, LAGS, MEASUREMENTS, POLLUTANTS, ROLLING,
+                             SERIES_KEY, TARGETS)
 
 # Trailing windows over the index, in rows: short, daily and 30-day.
 ROLLING_MEAN_ROWS = {"aqi_rolling_6h": 6, "aqi_rolling_24h": 24, "rolling_30day_avg": 720}
@@ -170,7 +170,8 @@ def engineer_features(readings: DataFrame, keys: Sequence[str] = SERIES_KEY, blo
     if missing:
         raise ValueError(f"missing columns: {missing}")
     keys = list(keys)
-    base = calendar_features(readings.select(*[c for c in readings.columns]))
+    absent = {c: F.lit(None).cast("float") for c in MEASUREMENTS if c not in readings.columns}
+    base = calendar_features(readings.withColumns(absent))
     base = base.withColumns(cyclical_columns(F.col("hour"), F.col("month")))
     base = base.withColumn("aqi", F.col("us_aqi").cast("float"))
     windowed = _windowed(base, [_lags, _change_rates, _targets], MAX_BACK, MAX_AHEAD, keys, block_rows,

@@ -55,22 +55,31 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
+def use_checkpoint_root(spark: SparkSession, root: str) -> None:
+    """Name the shared folder for a session started without ``spark.checkpoint.dir`` (tests, local runs)."""
+    _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
+    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset, a local session gets
-    a fresh temporary folder (recorded in the session so later jobs share it);
-    a cluster session raises, because a machine-local folder would not survive
-    the loss of an executor.
+    Read from ``spark.checkpoint.dir``.  When it is unset, a local session
+    gets a fresh temporary folder (recorded so later jobs share it); a cluster
+    session raises, because a machine-local folder would not survive the loss
+    of an executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
         if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running write jobs")
-        root = tempfile.mkdtemp(prefix="airtide-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+        use_checkpoint_root(spark, tempfile.mkdtemp(prefix="airtide-"))
+        root = _LOCAL_ROOTS[spark.sparkContext.applicationId]
     return root
 
 

@@ -177,3 +177,57 @@ def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     results.append_results(runs.filter(~early).drop("n_features"), table)
     return spark.read.schema(MODEL_RUNS).parquet(table)
 
+
+
+def _decoded_sql(table: str, variables: list[str]) -> str:
+    values = ",\n    ".join(f"CASE WHEN isnan({v}[i + 1]) THEN NULL ELSE {v}[i + 1] END AS {v}" for v in variables)
+    return f"""
+SELECT fetch_id, station_id, fetched_at, to_timestamp(window_start + i * step_seconds) AS timestamp,
+    {values}
+FROM (
+  SELECT *, unnest(range(0, CAST(ceil((window_end - window_start) / step_seconds) AS BIGINT))) AS i
+  FROM (SELECT DISTINCT ON (fetch_id) * FROM {table})
+  WHERE step_seconds > 0 AND window_end > window_start
+)"""
+
+
+# DuckDB statements of the decoded feeds (one row per distinct payload and step).
+DECODE_AIR_QUALITY_SQL = _decoded_sql("aq_payloads", AQ_VARIABLES)
+DECODE_WEATHER_SQL = _decoded_sql("weather_payloads", ["temperature_2m", "relative_humidity_2m", "wind_speed_10m",
+                                                       "pressure_msl", "precipitation", "cloud_cover"])
+
+# DuckDB statement of dedup_first_fetch: the earliest fetch per station and hour.
+DEDUP_FIRST_FETCH_SQL = f"""
+SELECT station_id, timestamp, pm2_5, pm10, no2, o3, so2, co, us_aqi FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, timestamp ORDER BY fetched_at, fetch_id) AS rn
+  FROM ({DECODE_AIR_QUALITY_SQL})
+) WHERE rn = 1"""
+
+# DuckDB statement of join_feeds: latest fetch per feed and hour, inner-joined.
+JOIN_FEEDS_SQL = f"""
+WITH aq AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, timestamp
+                                              ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM ({DECODE_AIR_QUALITY_SQL})) WHERE rn = 1
+), wx AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, timestamp
+                                              ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+                 FROM ({DECODE_WEATHER_SQL})) WHERE rn = 1
+)
+SELECT aq.station_id, aq.timestamp, pm2_5, pm10, no2, o3, so2, co, us_aqi, temperature_2m, relative_humidity_2m,
+  wind_speed_10m, pressure_msl, precipitation, cloud_cover
+FROM aq JOIN wx ON aq.station_id = wx.station_id AND aq.timestamp = wx.timestamp"""
+
+# DuckDB statement of feed_alignment.
+FEED_ALIGNMENT_SQL = f"""
+WITH a AS (SELECT DISTINCT station_id, timestamp FROM ({DECODE_AIR_QUALITY_SQL})),
+w AS (SELECT DISTINCT station_id, timestamp FROM ({DECODE_WEATHER_SQL})),
+b AS (
+  SELECT coalesce(a.station_id, w.station_id) AS station_id, a.station_id IS NOT NULL AS in_aq,
+    w.station_id IS NOT NULL AS in_wx
+  FROM a FULL JOIN w ON a.station_id = w.station_id AND a.timestamp = w.timestamp
+)
+SELECT station_id, count(*) FILTER (WHERE in_aq) AS aq_hours, count(*) FILTER (WHERE in_wx) AS weather_hours,
+  count(*) FILTER (WHERE NOT in_wx) AS only_aq, count(*) FILTER (WHERE NOT in_aq) AS only_weather,
+  count(*) FILTER (WHERE NOT in_wx) = 0 AND count(*) FILTER (WHERE NOT in_aq) = 0 AS aligned
+FROM b GROUP BY station_id"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airtide.operators import air_quality, forecast_log
-from airtide.plans.readings import clean
+from airtide.plans.readings import CLEAN_READINGS_SQL, clean
 from airtide.sources.tables import read_table
 
 
@@ -102,3 +102,68 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, alert summary over the current index and the newest forecast run."""
     current = air_quality.current_conditions(clean(spark, data_dir))
     return forecast_log.alert_summary(logged_forecasts(spark, data_dir), current)
+
+
+# DuckDB statement of forecast_vs_actual over the newest logging per key and clean readings.
+FORECAST_VS_ACTUAL_SQL = f"""
+WITH log AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, generated_at, horizon_hours
+                                              ORDER BY logged_at DESC, predicted_aqi DESC) AS rn
+                 FROM forecast_log) WHERE rn = 1
+), clean AS ({CLEAN_READINGS_SQL})
+SELECT l.station_id, l.generated_at, l.horizon_hours, l.forecast_for, l.model_type, l.predicted_aqi,
+  c.us_aqi::DOUBLE AS actual_aqi, l.predicted_aqi - c.us_aqi::DOUBLE AS error
+FROM log l LEFT JOIN clean c ON c.station_id = l.station_id AND c.timestamp = l.forecast_for"""
+
+_METRICS = """count(*) FILTER (WHERE e IS NOT NULL) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae,
+  CASE WHEN count(e) = 0 THEN NULL
+       WHEN var_pop(y) FILTER (WHERE e IS NOT NULL) = 0 THEN CASE WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END
+       ELSE 1 - sum(e * e) / (var_pop(y) FILTER (WHERE e IS NOT NULL) * count(e)) END AS r2"""
+
+# DuckDB statement of forecast_accuracy_by_day.
+FORECAST_ACCURACY_BY_DAY_SQL = f"""
+SELECT horizon_hours, CAST(forecast_for AS DATE) AS day, count(*) AS rows, {_METRICS}
+FROM (SELECT *, error AS e, actual_aqi AS y FROM ({FORECAST_VS_ACTUAL_SQL})) GROUP BY ALL"""
+
+# DuckDB statement of interval_coverage.
+INTERVAL_COVERAGE_SQL = f"""
+WITH f AS ({FORECAST_VS_ACTUAL_SQL}), b AS (
+  SELECT f.horizon_hours, f.actual_aqi AS y,
+    greatest(f.predicted_aqi - 1.28 * coalesce(r.holdout_rmse, 0), 0) AS lo,
+    f.predicted_aqi + 1.28 * coalesce(r.holdout_rmse, 0) AS hi
+  FROM f JOIN (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, generated_at, horizon_hours
+                                                ORDER BY logged_at DESC, predicted_aqi DESC) AS rn
+                   FROM forecast_log) WHERE rn = 1
+  ) r USING (station_id, generated_at, horizon_hours)
+)
+SELECT horizon_hours, count(y) AS n,
+  round(avg(CASE WHEN y IS NULL THEN NULL WHEN lo <= y AND y <= hi THEN 1.0 ELSE 0.0 END), 4) AS coverage,
+  avg(CASE WHEN y IS NOT NULL THEN hi - lo END) AS mean_width
+FROM b GROUP BY horizon_hours"""
+
+# DuckDB statement of aqi_category over clean readings.
+AQI_CATEGORY_SQL = f"""
+SELECT station_id, timestamp,
+  CASE WHEN us_aqi BETWEEN 0 AND 50 THEN 1 WHEN us_aqi BETWEEN 51 AND 100 THEN 2
+       WHEN us_aqi BETWEEN 101 AND 150 THEN 3 WHEN us_aqi BETWEEN 151 AND 200 THEN 4
+       WHEN us_aqi BETWEEN 201 AND 300 THEN 5 WHEN us_aqi BETWEEN 301 AND 500 THEN 6
+       WHEN us_aqi > 500 THEN 6 END AS category,
+  CASE WHEN us_aqi BETWEEN 0 AND 50 THEN 'Good' WHEN us_aqi BETWEEN 51 AND 100 THEN 'Moderate'
+       WHEN us_aqi BETWEEN 101 AND 150 THEN 'Unhealthy for Sensitive Groups'
+       WHEN us_aqi BETWEEN 151 AND 200 THEN 'Unhealthy'
+       WHEN us_aqi BETWEEN 201 AND 300 THEN 'Very Unhealthy' WHEN us_aqi >= 301 THEN 'Hazardous' END AS label
+FROM ({CLEAN_READINGS_SQL})"""
+
+# DuckDB statement of display_band over clean readings.
+DISPLAY_BAND_SQL = f"""
+SELECT station_id, timestamp,
+  CASE WHEN us_aqi IS NULL THEN NULL WHEN us_aqi >= 0 AND us_aqi < 50 THEN 'Good'
+       WHEN us_aqi >= 50 AND us_aqi < 100 THEN 'Moderate' WHEN us_aqi >= 100 AND us_aqi < 150 THEN 'Unhealthy (Sensitive)'
+       WHEN us_aqi >= 150 AND us_aqi < 200 THEN 'Unhealthy' WHEN us_aqi >= 200 AND us_aqi < 300 THEN 'Very Unhealthy'
+       ELSE 'Hazardous' END AS band,
+  CASE WHEN us_aqi IS NULL THEN NULL WHEN us_aqi >= 0 AND us_aqi < 50 THEN '#2ecc71'
+       WHEN us_aqi >= 50 AND us_aqi < 100 THEN '#f4d03f' WHEN us_aqi >= 100 AND us_aqi < 150 THEN '#e67e22'
+       WHEN us_aqi >= 150 AND us_aqi < 200 THEN '#e74c3c' WHEN us_aqi >= 200 AND us_aqi < 300 THEN '#9b59b6'
+       ELSE '#7b241c' END AS colour
+FROM ({CLEAN_READINGS_SQL})"""

@@ -85,3 +85,18 @@ def test_regression_guard(spark):
 def test_best_version_prefers_r2_not_recency(spark):
     got = model_results.best_model_version(_catalog(spark, {24: (0.5, 0.3)})).first()
     assert got["version"] == 1
+
+
+def test_kth_smallest_matches_sorting(spark):
+    import random
+
+    from airtide.operators.quantiles import kth_smallest
+    rng = random.Random(5)
+    rows = [(g, float(rng.choice([rng.random(), 0.5, 0.25]))) for g in (1, 2) for _ in range(3000)]
+    rows += [(3, 1.0)]
+    df = spark.createDataFrame(rows + [(1, None)], "g int, v double")
+    ks = spark.createDataFrame([(1, 1), (2, 2400), (3, 2)], "g int, k long")
+    got = {r["g"]: r["value"] for r in kth_smallest(df, ["g"], "v", ks, buckets=16).collect()}
+    for g, k in ((1, 1), (2, 2400)):
+        assert got[g] == sorted(v for gg, v in rows if gg == g)[k - 1]
+    assert got[3] is None

@@ -263,3 +263,37 @@ SELECT s.station_id, s.horizon::INT AS horizon, coalesce(a.n, 0) AS n, sqrt(a.ss
        ELSE 1 - a.sse / a.sst END AS r2
 FROM (SELECT DISTINCT station_id, horizon FROM pairs) s LEFT JOIN agg a USING (station_id, horizon)
 """
+
+
+def _from_features(columns: str, where: str = "") -> str:
+    return f"SELECT {columns} FROM ({ENGINEER_FEATURES_SQL}) {where}"
+
+
+# DuckDB statements of queries that project or filter the feature rows.
+LABELLED_ROWS_SQL = _from_features("*", "WHERE has_target = 1")
+CALENDAR_FEATURES_SQL = _from_features(
+    "station_id, timestamp, pm2_5, pm10, no2, o3, so2, co, us_aqi, temperature_2m, relative_humidity_2m, "
+    "wind_speed_10m, pressure_msl, precipitation, cloud_cover, hour, day_of_week, month, is_weekend")
+CYCLICAL_FEATURES_SQL = _from_features("station_id, timestamp, hour_sin, hour_cos, month_sin, month_cos")
+ROLLING_AQI_MEANS_SQL = _from_features("station_id, timestamp, aqi_rolling_6h, aqi_rolling_24h, rolling_30day_avg")
+ROLLING_AQI_STD_SQL = _from_features("station_id, timestamp, rolling_30day_std")
+LAG_FEATURES_SQL = _from_features(
+    "station_id, timestamp, aqi_lag_24h, pm2_5_lag_24h, aqi_lag_48h, pm2_5_lag_48h, aqi_lag_72h, pm2_5_lag_72h")
+CHANGE_RATES_SQL = _from_features("station_id, timestamp, aqi_change_rate_1h, aqi_change_rate_24h")
+LEAD_TARGETS_SQL = _from_features(
+    "station_id, timestamp, target_aqi_24h, target_aqi_48h, target_aqi_72h, has_target")
+CONFORM_FEATURE_TYPES_SQL = f"SELECT * FROM ({ENGINEER_FEATURES_SQL}) WHERE COLUMNS(*) IS NOT NULL"
+
+# DuckDB statement of trailing_days.
+TRAILING_DAYS_SQL = f"""
+WITH clean AS ({CLEAN_READINGS_SQL})
+SELECT c.* FROM clean c JOIN (SELECT station_id, max(timestamp) AS m FROM clean GROUP BY station_id) n
+  USING (station_id)
+WHERE c.timestamp >= n.m - INTERVAL 7 DAY"""
+
+# DuckDB statement of chronological_split.
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT station_id, timestamp,
+  CASE WHEN row_number() OVER (PARTITION BY station_id ORDER BY timestamp) - 1
+            < floor(count(*) OVER (PARTITION BY station_id) * 0.8) THEN 'train' ELSE 'holdout' END AS split
+FROM ({LABELLED_ROWS_SQL})"""

@@ -19,6 +19,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table by name, with its declared schema."""
+    """Read one landed table by name, with its declared schema.
+
+    All times in these tables are UTC instants and every calendar feature and
+    date partition is defined in UTC, so the session time zone is set to UTC
+    when it is not already.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))

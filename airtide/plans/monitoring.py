@@ -82,6 +82,11 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_log.metrics_table(forecast_pairs(spark, data_dir))
 
 
+def forecast_bias_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, horizon and week, mean signed and absolute forecast error: drift per station."""
+    return forecast_log.bias_by_station_week(forecast_pairs(spark, data_dir))
+
+
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and width of the logged ±1.28 RMSE bands per horizon."""
     return forecast_log.interval_coverage(forecast_pairs(spark, data_dir))
@@ -142,6 +147,13 @@ SELECT horizon_hours, count(y) AS n,
   avg(CASE WHEN y IS NOT NULL THEN hi - lo END) AS mean_width
 FROM b GROUP BY horizon_hours"""
 
+# DuckDB statement of forecast_bias_by_station.
+FORECAST_BIAS_BY_STATION_SQL = f"""
+SELECT station_id, horizon_hours, CAST(date_trunc('week', forecast_for) AS DATE) AS week, count(*) AS rows,
+  count(error) AS n, avg(error) AS mean_error, avg(abs(error)) AS mean_abs_error,
+  count(*) FILTER (WHERE error > 0) AS over_forecasts
+FROM ({FORECAST_VS_ACTUAL_SQL}) GROUP BY ALL"""
+
 # DuckDB statement of aqi_category over clean readings.
 AQI_CATEGORY_SQL = f"""
 SELECT station_id, timestamp,

@@ -128,6 +128,18 @@ def labelled_rows(features: DataFrame) -> DataFrame:
     return features.filter(F.col("has_target") == 1)
 
 
+def latest_row(rows: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Per station, its row with the greatest timestamp, all columns unchanged.
+
+    A grouped ``max_by`` (partial aggregation) rather than a ranking window,
+    so a station with many rows is never ordered in one task.
+    """
+    keys = list(keys)
+    values = [c for c in rows.columns if c not in keys]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("timestamp")).alias("_r"))
+    return newest.select(*keys, *[F.col("_r")[c].alias(c) for c in values]).select(*rows.columns)
+
+
 def recent_history(features: DataFrame, as_of, hours: int = 80) -> DataFrame:
     """Rows with ``as_of - hours <= timestamp``; later rows are kept too.
 

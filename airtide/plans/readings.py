@@ -122,6 +122,11 @@ def recent_history(spark: SparkSession, data_dir: str, hours: int = 80) -> DataF
     return cleaning.recent_history(rows, newest, hours)
 
 
+def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the newest feature row: the starting point for forecasts."""
+    return cleaning.latest_row(feature_rows(spark, data_dir))
+
+
 def trailing_days(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     """Per station, clean readings within ``days`` of its newest reading."""
     return cleaning.trailing_days(clean(spark, data_dir), days)
@@ -284,6 +289,12 @@ LEAD_TARGETS_SQL = _from_features(
     "station_id, timestamp, target_aqi_24h, target_aqi_48h, target_aqi_72h, has_target")
 CONFORM_FEATURE_TYPES_SQL = f"SELECT * FROM ({ENGINEER_FEATURES_SQL}) WHERE COLUMNS(*) IS NOT NULL"
 
+# DuckDB statement of latest_row.
+LATEST_ROW_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY timestamp DESC) AS rn FROM ({ENGINEER_FEATURES_SQL})
+) WHERE rn = 1"""
+
 # DuckDB statement of trailing_days.
 TRAILING_DAYS_SQL = f"""
 WITH clean AS ({CLEAN_READINGS_SQL})

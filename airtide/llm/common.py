@@ -25,6 +25,15 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(column.cast("string"), F.lit(""))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id, key, text``: a document is known by its id and a hash of its text, as ids may repeat."""
+    return docs.select("doc_id", text_key().alias("key"), text_of("text").alias("text"))
+
+
+def text_key() -> Column:
+    return F.xxhash64(text_of("text"))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under ``spark.checkpoint.dir`` and read it back.
 

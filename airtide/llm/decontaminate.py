@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.common import text_of, written
+from airtide.llm.common import join_on, keyed, text_of, written
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -52,30 +52,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS,
     """The benchmark items that occur in each document.
 
     ``docs(doc_id, text)``, ``benchmark(item_id, text)``.  Returns ``doc_id,
-    item_id, start_shingle, distance, similarity`` with the best window per row
-    of ``docs`` and item.  Items of fewer than five words cannot be told from
+    item_id, start_shingle, distance, similarity`` with the best window per
+    document and item.  Items of fewer than five words cannot be told from
     chance and are left out, as are NULL and empty texts on either side.
-    Repeated rows of ``docs`` repeat.
+    Repeated rows of ``docs`` count as one document.
     """
     items = written(benchmark.select("item_id", shingles(text_of("text")).alias("item")).where(F.size("item") > 0)
                     .distinct().withColumn("item_print", simhash(F.col("item"))), "benchmark-shingles")
-    placed = items.select(F.size("item").alias("size"), F.posexplode("item").alias("offset", "shingle"), "item")
-    anchors = written(placed.select("size", "offset", "shingle", F.when(
-        F.col("offset") > 0, F.element_at("item", F.greatest("offset", F.lit(1)))).alias("before")).distinct(),
-        "benchmark-anchors")
+    anchors = written(items.select(F.size("item").alias("size"), F.posexplode("item").alias("offset", "shingle"))
+                      .distinct(), "benchmark-anchors")
     small = anchors.count() <= MAX_BROADCAST_SHINGLES
     hinted = (lambda df: F.broadcast(df)) if small else (lambda df: df)
 
-    # The row number marks a row of docs; being non-deterministic it also keeps the hashes from being computed twice.
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                       shingles(text_of("text")).alias("hashes"))
-    hits = rows.select("*", F.posexplode("hashes").alias("at", "shingle")).join(hinted(anchors), "shingle")
-    # Of a run of shingles in common only the first lays a window: the others would lay the same.
-    first = (F.col("at") == 0) | F.col("before").isNull() | (
-        F.element_at("hashes", F.greatest("at", F.lit(1))) != F.col("before"))
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("hashes") - F.col("size")))
-    windows = hits.where(first).select("doc_id", "row", "size", start.alias("start_shingle"), F.slice(
-        "hashes", start + 1, F.col("size")).alias("window"))
+    texts = keyed(docs)
+    hits = texts.select("doc_id", "key", F.posexplode(shingles(F.col("text"))).alias("at", "shingle")).join(
+        hinted(anchors), "shingle")
+    places = written(hits.groupBy("doc_id", "key").agg(F.collect_set(F.struct(
+        (F.col("at") - F.col("offset")).alias("start"), "size")).alias("places")), "window-places")
+    # Windows leave the row as an array of their own shingles: no row carries those of a whole long text.
+    hashed = join_on(texts, places, ["doc_id", "key"], "inner").withColumn("hashes", shingles(F.col("text")))
+
+    def window(place: Column) -> Column:
+        start = F.greatest(F.lit(0), F.least(place["start"], F.size("hashes") - place["size"]))
+        return F.struct(start.alias("start_shingle"), place["size"].alias("size"),
+                        F.slice("hashes", start + 1, place["size"]).alias("window"))
+
+    windows = hashed.select("doc_id", "key", F.inline(F.array_distinct(F.transform("places", window))))
     windows = windows.withColumn("print", simhash(F.col("window")))
 
     masks = _blocks(radius + 1)
@@ -90,7 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS,
     alike = near.withColumn("similarity", similarity(F.col("item"), F.col("window"))).where(
         F.col("similarity") >= min_similarity)
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("d"), (-F.col("start_shingle")).alias("s")))
-    return alike.groupBy("doc_id", "row", "item_id").agg(best.alias("best")).select(
+    return alike.groupBy("doc_id", "key", "item_id").agg(best.alias("best")).select(
         "doc_id", "item_id", (-F.col("best.s")).alias("start_shingle"), (-F.col("best.d")).alias("distance"),
         "best.similarity")
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.common import counts, join_on, listed, of_kind, text_of, unused, with_matches, written
+from airtide.llm.common import (counts, join_on, keyed, listed, of_kind, text_key, text_of, unused, with_matches,
+                                written)
 
 # Possessive runs and the conditions before them keep long runs linear; they match what greedy ones would.
 PATTERNS = {
@@ -65,7 +66,7 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, min_disclosure: flo
                      .where("low <> high").select("identifier"), "shared-identifiers")
     carriers = written(values.join(shared, "identifier").groupBy("doc_id", "key").agg(
         F.collect_set("identifier").alias("identifiers")), "identifier-carriers")
-    words = join_on(_keyed(docs), carriers, ["doc_id", "key"], "inner").select(
+    words = join_on(keyed(docs), carriers, ["doc_id", "key"], "inner").select(
         "key", "identifiers", _terms(F.col("text")).alias("terms"))
     each = words.select("key", "identifiers", F.posexplode("terms").alias("at", "term"), "terms")
     neighbours = F.array(*[F.struct(F.lit(side).alias("side"), F.get("terms", F.col("at") + side).alias("word"))
@@ -100,7 +101,7 @@ def find(docs: DataFrame) -> DataFrame:
     Spans have ``kind, start, end, value`` (code points, end exclusive).  NULL
     text counts as empty; repeated rows repeat.
     """
-    base = written(with_identifiers(_keyed(docs), "spans").select("doc_id", "key", "spans"), "identifiers")
+    base = written(with_identifiers(keyed(docs), "spans").select("doc_id", "key", "spans"), "identifiers")
     terms = located(docs, revealing_terms(docs, base.where(F.size("spans") > 0)))
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
     return join_on(base, terms, ["doc_id", "key"]).select(
@@ -110,10 +111,10 @@ def find(docs: DataFrame) -> DataFrame:
 def located(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``doc_id, key, terms``: where each document has a word of ``terms(term)``."""
     terms = written(terms, "revealing-terms")
-    words = _keyed(docs).select("doc_id", "key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    words = keyed(docs).select("doc_id", "key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     held = written(words.join(terms, "term").groupBy("doc_id", "key").agg(
         F.array_sort(F.collect_set("term")).alias("held")), "documents-with-terms")
-    texts = join_on(_keyed(docs), held, ["doc_id", "key"], "inner").dropDuplicates(["doc_id", "key"])
+    texts = join_on(keyed(docs), held, ["doc_id", "key"], "inner").dropDuplicates(["doc_id", "key"])
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?iu:"), F.array_join("held", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     return with_matches(texts, F.col("text"), {"found": pattern}).select(
         "doc_id", "key", of_kind("found", "term").alias("terms"))
@@ -130,10 +131,10 @@ def sanitised(docs: DataFrame) -> DataFrame:
     Columns and rows stay as they are; texts without any stay to the letter.
     """
     key, spans = unused(docs, "_key"), unused(docs, "_spans")
-    base = with_identifiers(_keyed(docs), "spans").select("doc_id", "key", "spans").where(F.size("spans") > 0)
+    base = with_identifiers(keyed(docs), "spans").select("doc_id", "key", "spans").where(F.size("spans") > 0)
     terms = written(located(docs, revealing_terms(docs, written(base, "identifiers"))), "term-places").select(
         "doc_id", F.col("key").alias(key), F.col("terms").alias(f"{spans}_terms"))
-    found = join_on(with_identifiers(docs, spans).withColumn(key, _key()), terms, ["doc_id", key])
+    found = join_on(with_identifiers(docs, spans).withColumn(key, text_key()), terms, ["doc_id", key])
     every = F.concat(F.col(spans), F.coalesce(f"{spans}_terms", F.array().cast(found.schema[spans].dataType)))
     by_start = F.array_sort(F.transform(every, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
@@ -151,12 +152,3 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
-
-
-def _key() -> Column:
-    return F.xxhash64(text_of("text"))
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """A document is known by its id and text, as ids may repeat."""
-    return docs.select("doc_id", _key().alias("key"), text_of("text").alias("text"))

@@ -52,16 +52,16 @@ ALERTING_LEVELS = ("watch", "warning", "critical")
 LEVEL_SEVERITY = {"unknown": 0, "normal": 0, "watch": 1, "warning": 2, "critical": 3}
 HEADLINES = {3: "Critical AQI alert", 2: "AQI warning", 1: "AQI watch", 0: "AQI looks manageable"}
 
-# Health advice per category (our own wording), and for a value without a category.
+# What to do today, per category, and for a value without a category.
 ADVICE = {
-    1: "Air is clean: outdoor activity is fine for everyone.",
-    2: "Air is acceptable; unusually sensitive people should watch for symptoms.",
-    3: "Sensitive groups should cut back on long or intense outdoor effort.",
-    4: "Everyone should limit outdoor effort; sensitive groups should stay inside.",
-    5: "Avoid long outdoor activity and move strenuous plans indoors or later.",
-    6: "Stay indoors where possible and follow local health guidance.",
+    1: "Enjoy the outdoors as usual.",
+    2: "Most people will notice nothing. Slow down if you start to cough.",
+    3: "Children, older people and anyone with asthma or a weak heart: take it easy outside.",
+    4: "Keep outings short and calm. With a lung or heart condition, stay in.",
+    5: "Do your sports inside today and keep the windows shut.",
+    6: "Leave the house only if you must, and with a well-fitting mask.",
 }
-NO_CATEGORY_ADVICE = "No index value in a defined band, so no advice can be given."
+NO_CATEGORY_ADVICE = "No advice: the index is missing or out of range."
 
 
 def sub_index(value: Column, pollutant: str) -> Column:

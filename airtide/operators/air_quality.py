@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from airtide.functions import air_index as ai
-from airtide.operators.series import range_windows
+from airtide.operators.series import MICROS, range_windows
 from airtide.schemas import POLLUTANTS, SERIES_KEY
 
 
@@ -76,7 +76,7 @@ def pollutant_averages(readings: DataFrame, keys: Sequence[str] = SERIES_KEY,
             if hours == 1:
                 cols[name] = F.col(p).cast("double")
             else:
-                reach = hours * 3600 * 1_000_000 - 1
+                reach = hours * 3600 * MICROS - 1
                 cols[name] = F.avg(F.col(p).cast("double")).over(spec.rangeBetween(-reach, 0))
         return frame.withColumns(cols)
 

@@ -28,6 +28,7 @@ DEFAULT_BLOCK_ROWS = 1 << 20
 POS = "_pos"
 _BLK = "_blk"
 _CORE = "_core"
+MICROS = 1_000_000
 
 
 def block_rows_setting(df: DataFrame, block_rows: int | None = None) -> int:
@@ -38,26 +39,13 @@ def block_rows_setting(df: DataFrame, block_rows: int | None = None) -> int:
     return int(value) if value else DEFAULT_BLOCK_ROWS
 
 
-BLOCKING_CONF = "airtide.series.blocking"
-
-
-def needs_blocks(df: DataFrame, keys: Sequence[str], size: int) -> bool:
-    """Whether any series holds more than ``size`` rows.
-
-    Mode ``auto`` (the default) checks with one small aggregate (the largest
-    per-series row count): when every series fits in a block, a window
-    partitioned by the series key already bounds each task by ``size`` rows,
-    and the cheaper plan is used.  ``always`` and ``never`` skip the check.
-    The check reads the input once more, so pass stored tables, not long lazy
-    plans.
-    """
-    if size <= 0:
-        return False
-    mode = df.sparkSession.conf.get(BLOCKING_CONF, "auto").lower()
-    if mode in ("always", "never"):
-        return mode == "always"
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return largest is not None and largest > size
+def _join_keyed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL equals NULL: a series without a name is a series too."""
+    right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(right, same).drop(*[f"_right_{k}" for k in keys])
 
 
 def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], ts_col: str = "timestamp",
@@ -66,7 +54,7 @@ def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     ``order`` must start with ``ts_col``.  Rows are numbered within
     (series, ``bucket`` of ``ts_col``); each bucket's offset is the number of
-    the series' rows in earlier buckets.  Keys and ``ts_col`` must be non-NULL.
+    the series' rows in earlier buckets.
     """
     keys = list(keys)
     bucketed = df.withColumn("_bkt", F.date_trunc(bucket, F.col(ts_col)))
@@ -75,7 +63,7 @@ def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     counts = numbered.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (numbered.join(offsets, [*keys, "_bkt"])
+    return (_join_keyed(numbered, offsets, [*keys, "_bkt"])
             .withColumn(pos_col, F.col("_off") + F.col("_rn"))
             .drop("_bkt", "_rn", "_off"))
 
@@ -86,17 +74,10 @@ def row_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     """Run ``compute(frame, spec)`` where ``spec`` orders each series by ``order``.
 
     ``compute`` may only use row frames reaching at most ``before`` rows back
-    and ``after`` rows ahead (``lag``, ``lead`` and ``rowsBetween``).  When
-    no series exceeds the block size (see ``needs_blocks``), or the size is 0,
-    the window is partitioned by the series key alone.
+    and ``after`` rows ahead (``lag``, ``lead`` and ``rowsBetween``).
     """
     keys = list(keys)
     size = block_rows_setting(df, block_rows)
-    if not needs_blocks(df, keys, size):
-        spec = Window.partitionBy(*keys).orderBy(*order)
-        if keep_position:
-            df = df.withColumn(POS, F.row_number().over(spec) - 1)
-        return compute(df, spec)
     if size < max(before, after, 1):
         raise ValueError(f"block of {size} rows is smaller than the window reach {max(before, after)}")
     numbered = add_positions(df, keys, order, ts_col=ts_col)
@@ -115,49 +96,34 @@ def row_windows(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def range_windows(df: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, WindowSpec], DataFrame],
-                  before_seconds: int, ts_col: str = "timestamp", block_seconds: int = 7 * 86400,
-                  blocked: bool = True) -> DataFrame:
-    """Run ``compute(frame, spec)`` where ``spec`` orders each series by epoch seconds of ``ts_col``.
+                  before_seconds: int, ts_col: str = "timestamp", block_seconds: int = 7 * 86400) -> DataFrame:
+    """Run ``compute(frame, spec)`` where ``spec`` orders each series by the microseconds of ``ts_col``.
 
-    ``compute`` may use range frames reaching at most ``before_seconds`` back.
-    Series are cut into time blocks of ``block_seconds``; rows within reach of
-    the next block are copied there as halo, so each task holds one block.
+    ``compute`` may use range frames, in microseconds, reaching at most
+    ``before_seconds`` back.  Series are cut into time blocks of
+    ``block_seconds``; rows within reach of the next block are copied there as
+    halo, so each task holds one block.
     """
     keys = list(keys)
-    epoch = F.unix_micros(F.col(ts_col)) / F.lit(1_000_000.0)
-    if not blocked:
-        return compute(df.withColumn("_epoch", epoch), Window.partitionBy(*keys).orderBy("_epoch")).drop("_epoch")
     if block_seconds < before_seconds:
         raise ValueError("time block shorter than the window reach")
-    x = df.withColumn("_epoch", epoch)
-    blk = F.floor(F.col("_epoch") / block_seconds)
+    length, reach = block_seconds * MICROS, before_seconds * MICROS
+    x = df.withColumn("_at", F.unix_micros(F.col(ts_col)))
+    blk = F.floor(F.col("_at") / length)
     homes = F.array(
         F.struct(blk.alias(_BLK), F.lit(True).alias(_CORE)),
-        F.when(F.col("_epoch") >= (blk + 1) * block_seconds - before_seconds,
-               F.struct((blk + 1).alias(_BLK), F.lit(False).alias(_CORE))),
+        F.when(F.col("_at") >= (blk + 1) * length - reach, F.struct((blk + 1).alias(_BLK), F.lit(False).alias(_CORE))),
     )
     spread = (x.withColumn("_home", F.explode(F.filter(homes, lambda h: h.isNotNull())))
               .withColumn(_BLK, F.col("_home")[_BLK]).withColumn(_CORE, F.col("_home")[_CORE]).drop("_home"))
-    spec = Window.partitionBy(*keys, _BLK).orderBy("_epoch")
-    return compute(spread, spec).filter(F.col(_CORE)).drop(_BLK, _CORE, "_epoch")
+    spec = Window.partitionBy(*keys, _BLK).orderBy("_at")
+    return compute(spread, spec).filter(F.col(_CORE)).drop(_BLK, _CORE, "_at")
 
 
 def series_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], ts_col: str = "timestamp",
-                     pos_col: str = POS, count_col: str | None = None, block_rows: int | None = None) -> DataFrame:
-    """Positions within each series, and optionally the series' row count, with bounded tasks.
-
-    When some series exceeds the block size the positions come from
-    ``add_positions``; otherwise a per-series ``row_number`` is cheaper.
-    """
-    keys = list(keys)
-    if needs_blocks(df, keys, block_rows_setting(df, block_rows)):
-        out = add_positions(df, keys, order, ts_col=ts_col, pos_col=pos_col)
-        if count_col:
-            counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
-            out = out.join(counts, keys)
-        return out
-    whole = Window.partitionBy(*keys)
-    out = df.withColumn(pos_col, F.row_number().over(whole.orderBy(*order)) - 1)
+                     pos_col: str = POS, count_col: str | None = None) -> DataFrame:
+    """Positions within each series, and optionally the series' row count, with bounded tasks."""
+    out = add_positions(df, keys, order, ts_col=ts_col, pos_col=pos_col)
     if count_col:
-        out = out.withColumn(count_col, F.count(F.lit(1)).over(whole))
+        out = _join_keyed(out, df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)), keys)
     return out

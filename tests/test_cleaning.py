@@ -47,17 +47,17 @@ def test_forward_fill_fills_first_three_rows_of_a_run(spark):
     assert got == [1.0, 1.0, 1.0, 1.0, None, None, 7.0]
 
 
-def test_forward_fill_blocked_equals_per_station(spark):
+def test_forward_fill_across_block_borders(spark):
     values = [float(i) if i % 7 else None for i in range(300)]
     df = _series(spark, values)
-    spark.conf.set("airtide.series.blocking", "always")
-    try:
-        blocked = cleaning.forward_fill_pollutants(df, block_rows=16).collect()
-    finally:
-        spark.conf.set("airtide.series.blocking", "never")
-    plain = cleaning.forward_fill_pollutants(df).collect()
-    spark.conf.unset("airtide.series.blocking")
-    assert sorted(map(tuple, blocked)) == sorted(map(tuple, plain))
+    df = df.unionByName(df.withColumn("station_id", F.lit(None).cast("long")))
+    filled = cleaning.forward_fill_pollutants(df, block_rows=16)
+    got = {(r["station_id"], r["timestamp"]): r["pm2_5"] for r in filled.collect()}
+    stamps = sorted(t for s, t in got if s is None)
+    expected = [None] + [float(i) if i % 7 else float(i - 1) for i in range(1, 300)]
+    assert len(got) == 600
+    for station in {s for s, _ in got}:
+        assert [got[station, t] for t in stamps] == expected
 
 
 def test_fill_precedes_dedup(spark):

@@ -42,19 +42,11 @@ def test_long_frames_slide_past_720_rows(spark):
         assert abs(got[i]["rolling_30day_avg"] - sum(window) / len(window)) < 1e-9
 
 
-def test_blocked_windows_equal_per_station_windows(spark):
+def test_block_borders_do_not_show(spark):
     values = [float((i * 13) % 97) if i % 11 else None for i in range(2500)]
     df = _readings(spark, values).unionByName(_readings(spark, values[:900], station=2))
-    spark.conf.set("airtide.series.blocking", "always")
-    try:
-        blocked = features.engineer_features(df, block_rows=800).toPandas()
-    finally:
-        spark.conf.unset("airtide.series.blocking")
-    spark.conf.set("airtide.series.blocking", "never")
-    try:
-        plain = features.engineer_features(df).toPandas()
-    finally:
-        spark.conf.unset("airtide.series.blocking")
+    blocked = features.engineer_features(df, block_rows=800).toPandas()
+    plain = features.engineer_features(df).toPandas()
     assert_frames_match(blocked, plain, ["station_id", "timestamp"], tol=1e-9)
 
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtide.functions.timeparse import parse_utc_text
+from airtide.operators.quantiles import percentiles
 from airtide.schemas import MEASUREMENTS, POLLUTANTS
+from airtide.sources.staging import stage
 
 HISTOGRAM_BINS = 30
 LATE_EXPORT_HOURS = 24
@@ -22,8 +24,7 @@ LATE_EXPORT_HOURS = 24
 def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> DataFrame:
     """Per column: count, nulls, mean, sample std, min, interpolated quartiles, max; plus row count and span.
 
-    Exact quartiles merge per-task value counts, so memory follows the number
-    of distinct values, not rows.
+    Columns without values have NULL quartiles.
     """
     aggs = [F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")]
     for c in columns:
@@ -31,14 +32,18 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> D
         aggs.append(F.struct(
             F.count(v).alias("count"), F.count_if(v.isNull()).alias("nulls"), F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max")).alias(c))
+            F.max(v).alias("max")).alias(c))
     summary = rows.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s")) for c in columns])
-    return summary.select("_rows", "_first", "_last", F.explode(entries).alias("e")).select(
-        F.col("e.column").alias("column"), F.col("e.s.count").alias("count"), F.col("e.s.nulls").alias("nulls"),
+    quartile = {q: F.max(F.when(F.col("share") == share, F.col("percentile"))).alias(q)
+                for q, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()}
+    quartiles = percentiles(stage(_long(rows, columns), "profiled-values"), ["column"], "value",
+                            [0.25, 0.5, 0.75]).groupBy("column").agg(*quartile.values())
+    return summary.select("_rows", "_first", "_last", F.explode(entries).alias("e")).withColumn(
+        "column", F.col("e.column")).join(quartiles, "column", "left").select(
+        "column", F.col("e.s.count").alias("count"), F.col("e.s.nulls").alias("nulls"),
         F.col("e.s.mean").alias("mean"), F.col("e.s.std").alias("std"), F.col("e.s.min").alias("min"),
-        F.col("e.s._q")[0].alias("q25"), F.col("e.s._q")[1].alias("q50"), F.col("e.s._q")[2].alias("q75"),
-        F.col("e.s.max").alias("max"), F.col("_rows").alias("rows"), F.col("_first").alias("first_ts"),
+        "q25", "q50", "q75", F.col("e.s.max").alias("max"), F.col("_rows").alias("rows"), F.col("_first").alias("first_ts"),
         F.col("_last").alias("last_ts"))
 
 

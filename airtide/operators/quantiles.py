@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 256
@@ -26,9 +26,10 @@ SKETCH_ACCURACY = 10_000
 
 def kth_smallest(values: DataFrame, groups: Sequence[str], value: str, ranks: DataFrame,
                  buckets: int = BUCKETS) -> DataFrame:
-    """Per group, the ``k``-th smallest non-NULL ``value`` (1-based); ``ranks`` holds ``groups`` and ``k``.
+    """Per group, the ``k``-th smallest non-NULL ``value`` (1-based), as ``groups, k, value``.
 
-    Groups whose ``k`` is outside ``1..n`` give NULL.
+    ``ranks`` holds ``groups`` and ``k``, any number of ranks per group.  A
+    ``k`` outside ``1..n`` gives NULL.
     """
     groups = list(groups)
     rows = values.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
@@ -41,11 +42,36 @@ def kth_smallest(values: DataFrame, groups: Sequence[str], value: str, ranks: Da
     located = (per_bucket.withColumn("_through", F.sum("_c").over(running))
                .join(ranks.select(*groups, F.col("k").cast("long").alias("_k")), groups)
                .filter((F.col("_through") >= F.col("_k")) & (F.col("_through") - F.col("_c") < F.col("_k")))
-               .select(*groups, "_bucket", (F.col("_k") - (F.col("_through") - F.col("_c"))).alias("_need")))
-    distinct = (tagged.join(located, [*groups, "_bucket"]).groupBy(*groups, "_need", "_v")
+               .select(*groups, "_k", "_bucket", (F.col("_k") - (F.col("_through") - F.col("_c"))).alias("_need")))
+    distinct = (tagged.join(located, [*groups, "_bucket"]).groupBy(*groups, "_k", "_need", "_v")
                 .agg(F.count(F.lit(1)).alias("_c")))
-    inside = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy(*groups, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (distinct.withColumn("_through", F.sum("_c").over(inside))
               .filter(F.col("_through") >= F.col("_need"))
-              .groupBy(*groups).agg(F.min("_v").alias("value")))
-    return ranks.select(*groups).join(picked, groups, "left")
+              .groupBy(*groups, F.col("_k").alias("k")).agg(F.min("_v").alias("value")))
+    return ranks.select(*groups, F.col("k").cast("long").alias("k")).join(picked, [*groups, "k"], "left")
+
+
+def percentiles(values: DataFrame, groups: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Exact percentiles per group, interpolated between neighbouring values: ``groups, share, n, percentile``.
+
+    NULL values don't count, and a group without others gives no row.  The
+    input is read several times, so pass a stored table.
+    """
+    groups = list(groups)
+    counts = values.groupBy(*groups).agg(F.count(value).alias("n")).filter(F.col("n") > 0)
+    at = F.col("share") * (F.col("n") - 1)
+    wanted = counts.withColumn("share", F.explode(F.array(*[F.lit(float(s)) for s in shares]))).withColumns(
+        {"_low": F.floor(at) + 1, "_high": F.ceil(at) + 1, "_part": at - F.floor(at)})
+    ranks = wanted.select(*groups, F.explode(F.array("_low", "_high")).alias("k")).distinct()
+    found = kth_smallest(values, groups, value, ranks)
+    low, high = (found.withColumnsRenamed({"k": f"_{side}", "value": f"_{side}_value"}) for side in ("low", "high"))
+    between = F.col("_low_value") + F.col("_part") * (F.col("_high_value") - F.col("_low_value"))
+    return wanted.join(low, [*groups, "_low"]).join(high, [*groups, "_high"]).select(
+        *groups, "share", "n", between.alias("percentile"))
+
+
+def median_of(rows: DataFrame, value: Column) -> Column:
+    """The exact median of ``value`` over all rows, as a literal (NULL for none)."""
+    found = percentiles(rows.select(F.lit(0).alias("_all"), value.alias("_value")), ["_all"], "_value", [0.5]).first()
+    return F.lit(None if found is None else found["percentile"]).cast("double")

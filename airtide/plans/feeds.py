@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airtide.functions.timeparse import parse_utc_text
 from airtide.operators import cleaning, features, feeds, forecast_log
+from airtide.operators.quantiles import median_of
 from airtide.schemas import AQ_VARIABLES, FEATURE_TABLE_SCHEMA, FORECAST_LOG, MODEL_RUNS, READING_COLUMNS, READINGS_SCHEMA
 from airtide.session import work_path
 from airtide.sources import csv_export, keyed_table, payloads, results
@@ -132,7 +133,7 @@ def backfill_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows from exported lines below the median ``ingest_seq``, then all lines, upserted in turn."""
     lines = read_table(spark, data_dir, "readings_export")
-    cut = lines.select(F.percentile("ingest_seq", 0.5)).scalar()
+    cut = median_of(lines, F.col("ingest_seq"))
     table = work_path(spark, "feature-table")
     upsert_features(features.engineer_features(cleaning.clean_readings(lines.filter(F.col("ingest_seq") < cut))),
                     table)
@@ -170,7 +171,7 @@ def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result rows appended in two batches, the second without ``n_features``; duplicates stay."""
     runs = read_table(spark, data_dir, "model_runs")
-    cut = runs.select(F.percentile(F.unix_micros("recorded_at"), 0.5)).scalar()
+    cut = median_of(runs, F.unix_micros("recorded_at"))
     early = F.unix_micros("recorded_at") < cut
     table = work_path(spark, "results")
     results.append_results(runs.filter(early), table)

@@ -211,57 +211,3 @@ def shap_importance(spark: SparkSession, data_dir: str, **boosted_settings) -> D
         part = ranked.select(F.lit(h).alias("horizon"), "rank", "feature", "mean_abs_shap")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-# Quick-mode settings of the model comparison: ridge penalties searched, forest size.
-QUICK_ALPHAS = [0.1, 1.0, 10.0]
-QUICK_FOREST = {"numTrees": 50, "maxDepth": 10}
-
-
-def pruned_comparison(spark: SparkSession, data_dir: str, top_n: int = TOP_N, alphas: Sequence[float] = QUICK_ALPHAS,
-                      forest_settings: dict | None = None, boosted_settings: dict | None = None) -> DataFrame:
-    """Holdout metrics per horizon of naive, ridge, forest and boosted models, with all features and the top N.
-
-    Ridge takes its penalty from walk-forward validation over the training
-    rows; the top features are the newest stored ranking.  Tree models of
-    all horizons and both feature sets are fitted concurrently.
-    """
-    rows, _ = _imputed(spark, data_dir)
-    chosen = horizon_features(spark, data_dir, top_n)
-    train = train_rows(rows)
-    folded = splits.walk_forward_folds(train, 5, keep_columns=True)
-    feature_sets = {"all": FEATURE_COLUMNS, "top": None}
-    jobs = {}
-    for h in HORIZONS:
-        for set_name in feature_sets:
-            jobs[(h, set_name)] = FEATURE_COLUMNS if set_name == "all" else chosen[h]
-    forest_settings = forest_settings or QUICK_FOREST
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        forests = {k: pool.submit(trees.fit_forest, train, f, f"target_aqi_{k[0]}h", **forest_settings)
-                   for k, f in jobs.items()}
-        boosted = {k: pool.submit(trees.fit_boosted, train, f, f"target_aqi_{k[0]}h", **(boosted_settings or {}))
-                   for k, f in jobs.items()}
-        forests = {k: v.result() for k, v in forests.items()}
-        boosted = {k: v.result() for k, v in boosted.items()}
-    parts = []
-    holdout = rows.filter(F.col("split") == "holdout")
-    for (h, set_name), feats in jobs.items():
-        label = f"target_aqi_{h}h"
-        scores = ridge.walk_forward_scores(ridge.collect_moments(folded, feats, label, ["fold", "role"]), alphas)
-        alpha = min((s, a) for a, s in scores if s is not None)[1]
-        fit = ridge.fit_ridge(ridge.collect_moments(train, feats, label)[()], alpha)
-        predictions = {
-            "naive": holdout.withColumn("prediction", F.col("aqi")),
-            "ridge": holdout.withColumn("prediction", fit.prediction(feats)),
-            "random_forest": trees.predict(forests[(h, set_name)], holdout),
-            "boosted": trees.predict(boosted[(h, set_name)], holdout),
-        }
-        for model_name, scored in predictions.items():
-            m = regression_metrics(F.col("prediction").cast("double"), F.col(label).cast("double"))
-            parts.append(scored.agg(*[v.alias(k) for k, v in m.items()]).select(
-                F.lit(h).alias("horizon"), F.lit(model_name).alias("model"),
-                F.lit(len(feats)).alias("n_features"), "n", "rmse", "mae", "r2"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -109,6 +109,11 @@ def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_log.alert_summary(logged_forecasts(spark, data_dir), current)
 
 
+def alert_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of forecast alerts, per station and horizon."""
+    return forecast_log.alert_verification(forecast_pairs(spark, data_dir))
+
+
 # DuckDB statement of forecast_vs_actual over the newest logging per key and clean readings.
 FORECAST_VS_ACTUAL_SQL = f"""
 WITH log AS (

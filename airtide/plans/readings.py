@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtide.operators import cleaning, evaluation, features, splits
+from airtide.operators.quantiles import median_of
 from airtide.schemas import READING_COLUMNS
 from airtide.sources.staging import stage
 from airtide.sources.tables import read_table
@@ -135,7 +136,7 @@ def trailing_days(spark: SparkSession, data_dir: str, days: int = 7) -> DataFram
 def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh clean readings (exported at or after the median export time) not yet stored."""
     lines = export(spark, data_dir)
-    cut = lines.select(F.percentile(F.unix_micros("exported_at"), 0.5)).scalar()
+    cut = median_of(lines, F.unix_micros("exported_at"))
     fresh_line = F.unix_micros("exported_at") >= cut
     stored = cleaning.clean_readings(lines.filter(~fresh_line))
     fresh = cleaning.clean_readings(lines.filter(fresh_line))

@@ -109,6 +109,19 @@ SHAP_RANKINGS = T.StructType([
     T.StructField("computed_at", T.TimestampType()),
 ])
 
+_WEIGHT = T.StructType([T.StructField("feature", T.StringType())]
+                       + [T.StructField(c, T.DoubleType()) for c in ("mean", "scale", "weight")])
+_NODE = T.StructType([
+    T.StructField("feature", T.StringType()), T.StructField("threshold", T.DoubleType()),
+    T.StructField("below", T.IntegerType()), T.StructField("above", T.IntegerType()),
+    T.StructField("value", T.DoubleType()),
+])
+MODEL_PARAMETERS = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("version", T.IntegerType()),
+    T.StructField("intercept", T.DoubleType()), T.StructField("weights", T.ArrayType(_WEIGHT)),
+    T.StructField("trees", T.ArrayType(T.ArrayType(_NODE))),
+])
+
 TABLE_SCHEMAS = {
     "stations": STATIONS,
     "readings_export": READINGS_EXPORT,
@@ -118,4 +131,5 @@ TABLE_SCHEMAS = {
     "model_runs": MODEL_RUNS,
     "model_catalog": MODEL_CATALOG,
     "shap_rankings": SHAP_RANKINGS,
+    "model_parameters": MODEL_PARAMETERS,
 }

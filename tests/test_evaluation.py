@@ -100,3 +100,48 @@ def test_kth_smallest_matches_sorting(spark):
     for g, k in ((1, 1), (2, 2400)):
         assert got[g] == sorted(v for gg, v in rows if gg == g)[k - 1]
     assert got[3] is None
+
+
+def test_percentiles_interpolate(spark):
+    from airtide.operators.quantiles import median_of, percentiles
+    groups = {"even": [10.0, 1.0, 3.0, 2.0], "odd": [5.0, 1.0, 1.0], "one": [7.0], "none": [None]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    got = {(r["g"], r["share"]): (r["n"], r["percentile"]) for r in percentiles(df, ["g"], "v", [0.25, 0.5]).collect()}
+    assert got == {("even", 0.25): (4, 1.75), ("even", 0.5): (4, 2.5), ("odd", 0.25): (3, 1.0), ("odd", 0.5): (3, 1.0),
+                   ("one", 0.25): (1, 7.0), ("one", 0.5): (1, 7.0)}
+    assert df.select(median_of(df, F.col("v"))).first()[0] == 2.5
+    assert df.select(median_of(df.where("false"), F.col("v"))).first()[0] is None
+
+
+def test_alerts_are_verified(spark):
+    from airtide.operators.forecast_log import alert_verification
+    pairs = [(160.0, 170.0), (160.0, 20.0), (20.0, 120.0), (20.0, 20.0), (50.5, 20.0), (-3.0, 20.0), (400.0, None)]
+    df = spark.createDataFrame([(1, 24, p, a) for p, a in pairs],
+                               "station_id long, horizon_hours int, predicted_aqi double, actual_aqi double")
+    assert tuple(alert_verification(df).first()) == (1, 24, 6, 1, 1, 1, 3, 0.5, 0.5)
+
+
+def test_ranges_without_clean_readings(spark):
+    import datetime as dt
+
+    from airtide.operators.gaps import backfill_ranges
+    at = lambda *hours: spark.createDataFrame(
+        [(1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h)) for h in hours], "station_id long, timestamp timestamp")
+    found = backfill_ranges(at(1, 1.5, 2, 5, 6, 9.9), at(0, 1, 2, 3, 3, 4.5, 5, 6, 9.9, 12)).orderBy("range_start")
+    hour = lambda h: dt.datetime(2024, 1, 1, h)
+    assert [tuple(r) for r in found.collect()] == [(1, hour(3), hour(5), 2, 3), (1, hour(7), hour(9), 2, 0)]
+
+
+def test_stored_models_predict(spark):
+    from airtide.ml import stored_models
+    from airtide.schemas import TABLE_SCHEMAS
+    catalog = spark.createDataFrame(
+        [("m", 1, 24, "t", None, None, None, None, None, ["a", "b"], [("a", 2.0)], None)], TABLE_SCHEMAS["model_catalog"])
+    tree = [("a", 3.0, 1, 2, None), (None, None, None, None, 10.0), ("b", 0.5, 3, 4, None),
+            (None, None, None, None, 20.0), (None, None, None, None, 30.0)]
+    parameters = spark.createDataFrame([("m", 1, 1.0, [("b", 1.0, 2.0, 4.0)], [tree, tree[1:2]])],
+                                       TABLE_SCHEMAS["model_parameters"])
+    rows = spark.createDataFrame([(3.0, 0.0), (3.0, 1.0), (None, 3.0), (1.0, None)], "a float, b float")
+    models = stored_models.load(catalog, parameters)
+    got = [r[0] for r in rows.coalesce(1).select(stored_models.predictions(models)).collect()]
+    assert got == [[1 - 2 + 20 + 10], [1 + 0 + 30 + 10], [1 + 4 + 10 + 10], [None]]

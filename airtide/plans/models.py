@@ -117,8 +117,7 @@ def grid_search_ridge(spark: SparkSession, data_dir: str, alphas: Sequence[float
     for h in HORIZONS:
         moments = ridge.collect_moments(folded, chosen[h], f"target_aqi_{h}h", ["fold", "role"])
         scores = ridge.walk_forward_scores(moments, alphas)
-        valid = [(a, s) for a, s in scores if s is not None]
-        best = min(valid, key=lambda t: (t[1], t[0]))[0] if valid else None
+        best = ridge.best_penalty(scores)
         results += [(h, a, s, a == best) for a, s in scores]
     schema = "horizon int, alpha double, mean_rmse double, chosen boolean"
     return spark.createDataFrame(results, schema)

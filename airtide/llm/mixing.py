@@ -20,7 +20,7 @@ from airtide.llm.common import WORD, join_on, text_of, written
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 BLOCK_WORDS = 16
-SHARDS = 256
+SHARDS = 4096
 SEED = 17
 
 
@@ -60,7 +60,7 @@ def targets(sizes: Sequence[float], weights: Sequence[float], max_epochs: float
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
-        block: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+        block: int = BLOCK_WORDS, seed: int = SEED, shards: int = SHARDS) -> DataFrame:
     """``docs(doc_id, source, size, ...)`` with ``source_size``, ``target`` and ``taken`` added.
 
     ``size`` is the document's words, ``taken`` those that the mix takes of it,
@@ -69,10 +69,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = M
     each other in an order drawn from ``seed``; whole passes come first, the
     rest of the quota is the shard's first blocks.  Rows without words give
     nothing; repeated rows are documents of their own.  One row per source (not
-    per document) reaches the driver.
+    per document) reaches the driver.  A task sorts whole shards: raise
+    ``shards`` if that of the largest source outgrows a task's disk.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    docs = docs.drop("source_size", "target", "taken").withColumn("_shard", F.pmod(draw, F.lit(SHARDS)))
+    docs = docs.drop("source_size", "target", "taken").withColumn("_shard", F.pmod(draw, F.lit(shards)))
     cells = written(docs.groupBy("source", "_shard").agg(F.sum("size").alias("_held")), "source-shards")
     sources = cells.groupBy("source").agg(F.sum("_held").alias("source_size")).collect()
     sources.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -85,9 +86,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = M
         [(r["source"], r["source_size"], float(t), int(q)) for r, t, q in zip(sources, wanted, quotas, strict=True)],
         "source string, source_size long, target double, _blocks long")
 
-    def to_shards(shards: pd.DataFrame) -> pd.DataFrame:
-        shards = shards.sort_values("_shard")
-        return shards.assign(_blocks=sainte_lague(shards["_held"], int(shards["_blocks"].iloc[0])))
+    def to_shards(held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("_shard")
+        return held.assign(_blocks=sainte_lague(held["_held"], int(held["_blocks"].iloc[0])))
 
     shares = written(join_on(cells, table, ["source"], "inner").groupBy("source").applyInPandas(
         to_shards, "source string, _shard long, _held long, source_size long, target double, _blocks long"),

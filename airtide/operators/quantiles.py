@@ -71,6 +71,39 @@ def percentiles(values: DataFrame, groups: Sequence[str], value: str, shares: Se
         *groups, "share", "n", between.alias("percentile"))
 
 
+def medians_before(values: DataFrame, groups: Sequence[str], period: str, value: str, cuts: Column,
+                   buckets: int = BUCKETS) -> DataFrame:
+    """Per group and cut, the exact median of the values whose ``period`` is before the cut.
+
+    ``cuts`` is an array of periods, and the result has ``groups, cut,
+    median``; a cut without earlier values has no row.  Values are counted once
+    per period and the counts added up, so more cuts don't mean more passes.
+    The input is read several times, so pass a stored table.
+    """
+    groups = list(groups)
+    rows = values.select(*groups, F.col(period).alias("_p"), F.col(value).cast("double").alias("_v")).where("_v IS NOT NULL")
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = rows.groupBy(*groups).agg(F.percentile_approx("_v", probs, SKETCH_ACCURACY).alias("_b"))
+    tagged = rows.join(bounds, groups).withColumn(
+        "_bucket", F.size(F.filter(F.col("_b"), lambda b: b < F.col("_v")))).drop("_b")
+    later = F.explode(F.filter(cuts, lambda cut: cut > F.col("_p"))).alias("cut")
+    counted = (tagged.groupBy(*groups, "_p", "_bucket").count().select(*groups, "_bucket", "count", later)
+               .groupBy(*groups, "cut", "_bucket").agg(F.sum("count").alias("_c")))
+    of_cut = Window.partitionBy(*groups, "cut")
+    running = of_cut.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    placed = counted.withColumns({"_n": F.sum("_c").over(of_cut), "_through": F.sum("_c").over(running)})
+    middle = F.array_distinct(F.array(F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1))
+    need = F.col("_k") - F.col("_through") + F.col("_c")
+    located = placed.withColumn("_k", F.explode(middle)).where(need.between(1, F.col("_c"))).select(
+        *groups, "cut", "_bucket", need.alias("_need"))
+    distinct = (tagged.join(located, [*groups, "_bucket"]).where("_p < cut")
+                .groupBy(*groups, "cut", "_bucket", "_need", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    inside = Window.partitionBy(*groups, "cut", "_bucket", "_need").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    reached = distinct.withColumn("_through", F.sum("_c").over(inside)).where("_through >= _need")
+    return (reached.groupBy(*groups, "cut", "_bucket", "_need").agg(F.min("_v").alias("_v"))
+            .groupBy(*groups, "cut").agg(F.avg("_v").alias("median")))
+
+
 def median_of(rows: DataFrame, value: Column) -> Column:
     """The exact median of ``value`` over all rows, as a literal (NULL for none)."""
     found = percentiles(rows.select(F.lit(0).alias("_all"), value.alias("_value")), ["_all"], "_value", [0.5]).first()

@@ -39,7 +39,7 @@ def block_rows_setting(df: DataFrame, block_rows: int | None = None) -> int:
     return int(value) if value else DEFAULT_BLOCK_ROWS
 
 
-def _join_keyed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_keyed(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL equals NULL: a series without a name is a series too."""
     right = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
     same = F.lit(True)
@@ -63,7 +63,7 @@ def add_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     counts = numbered.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    return (_join_keyed(numbered, offsets, [*keys, "_bkt"])
+    return (join_keyed(numbered, offsets, [*keys, "_bkt"])
             .withColumn(pos_col, F.col("_off") + F.col("_rn"))
             .drop("_bkt", "_rn", "_off"))
 
@@ -125,5 +125,5 @@ def series_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """Positions within each series, and optionally the series' row count, with bounded tasks."""
     out = add_positions(df, keys, order, ts_col=ts_col, pos_col=pos_col)
     if count_col:
-        out = _join_keyed(out, df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)), keys)
+        out = join_keyed(out, df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)), keys)
     return out

@@ -1,8 +1,9 @@
 """Mixing sources to target weights with Sainte-Laguë quotas of equal blocks of words.
 
-Each source is dealt into shards.  The corpus' blocks are apportioned to
-sources by highest quotients, and each source's blocks to its shards in the
-same way, so every shard knows its integer quota and works on its own.
+The corpus' blocks are apportioned to sources by highest quotients.  A source's
+documents follow each other in a drawn order, and its quota ends at one place
+in it, so at most one document per source is taken in part.  Shards let many
+tasks find the documents' places in that order.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import heapq
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,9 +65,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = M
 
     ``size`` is the document's words, ``taken`` those that the mix takes of it,
     repeats counted, at most ``max_epochs`` times its size.  ``weights`` repeat
-    over the sources in code-point order, NULL last.  A shard's documents follow
+    over the sources in code-point order, NULL last.  A source's documents follow
     each other in an order drawn from ``seed``; whole passes come first, the
-    rest of the quota is the shard's first blocks.  Rows without words give
+    rest of the quota is the source's first words.  Rows without words give
     nothing; repeated rows are documents of their own.  One row per source (not
     per document) reaches the driver.  A task sorts whole shards: raise
     ``shards`` if that of the largest source outgrows a task's disk.
@@ -82,26 +82,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = M
     sizes = [r["source_size"] for r in sources]
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], max_epochs)
     quotas = sainte_lague(wanted, round(wanted.sum() / block))
+    rows = []
+    for row, target, blocks in zip(sources, wanted, quotas, strict=True):
+        size = row["source_size"]
+        passes, rest = divmod(min(int(blocks) * block, size * max_epochs), max(size, 1))
+        rows.append((row["source"], size, float(target), passes, rest))
     table = docs.sparkSession.createDataFrame(
-        [(r["source"], r["source_size"], float(t), int(q)) for r, t, q in zip(sources, wanted, quotas, strict=True)],
-        "source string, source_size long, target double, _blocks long")
-
-    def to_shards(held: pd.DataFrame) -> pd.DataFrame:
-        held = held.sort_values("_shard")
-        return held.assign(_blocks=sainte_lague(held["_held"], int(held["_blocks"].iloc[0])))
-
-    shares = written(join_on(cells, table, ["source"], "inner").groupBy("source").applyInPandas(
-        to_shards, "source string, _shard long, _held long, source_size long, target double, _blocks long"),
-        "shard-quotas")
+        rows, "source string, source_size long, target double, _passes long, _rest long")
+    earlier = Window.partitionBy("source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = cells.select("source", "_shard", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_start"))
+    shares = written(join_on(starts, table, ["source"], "inner"), "shard-starts")
     order = Window.partitionBy("source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    quota = F.least(F.col("_blocks") * block, F.col("_held") * max_epochs)
-    passes = F.when(F.col("_held") > 0, F.floor(quota / F.col("_held"))).otherwise(0)
-    rest = quota - passes * F.col("_held")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_before")))
-    taken = (passes * F.col("size") + part).cast("long")
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_rest") - F.col("_start") - F.col("_before")))
+    taken = (F.col("_passes") * F.col("size") + part).cast("long")
     return (join_on(docs.withColumn("_before", before), shares, ["source", "_shard"], "inner")
-            .withColumn("taken", taken).drop("_shard", "_before", "_held", "_blocks"))
+            .withColumn("taken", taken).drop("_shard", "_before", "_start", "_passes", "_rest"))
 
 
 def sized(docs: DataFrame) -> DataFrame:
@@ -109,16 +105,19 @@ def sized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.regexp_count(text_of("text"), F.lit(WORD)).cast("long"))
 
 
-def mixture(docs: DataFrame, **options) -> DataFrame:
+def mixture(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, numbered by ``copy``.
 
-    A last copy of which the mix takes only some words has its text cut after
-    them.  ``taken`` has the words of the copy.
+    A last copy of which the mix takes only some words has a passage of as many
+    words, whose place in the text is drawn from ``seed``.  ``taken`` has the
+    words of the copy.
     """
-    rows = mix(sized(docs), **options).where("taken > 0")
+    rows = mix(sized(docs), seed=seed, **options).where("taken > 0")
     rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     rows = rows.withColumn("taken", F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size")))
-    blank = WORD.replace("^", "")
-    start = F.concat(F.lit(f"^(?:{blank[:-1]}*+{WORD}+){{"), F.col("taken"), F.lit("}+"))
-    text = F.when(F.col("taken") < F.col("size"), F.regexp_extract_all("text", start, F.lit(0))[0]).otherwise(F.col("text"))
+    blank = WORD.replace("^", "")[:-1]
+    skipped = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.col("size") - F.col("taken") + 1)
+    passage = F.concat(F.lit(f"^(?:{blank}*+{WORD}+){{"), skipped, F.lit(f"}}+{blank}*+((?:{blank}*+{WORD}+){{"),
+                       F.col("taken"), F.lit("}+)"))
+    text = F.when(F.col("taken") < F.col("size"), F.regexp_extract_all("text", passage, F.lit(1))[0]).otherwise(F.col("text"))
     return rows.withColumn("text", text).select(*docs.columns, "copy", "taken")

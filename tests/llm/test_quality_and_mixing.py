@@ -98,6 +98,16 @@ def test_mixture_holds_the_taken_words(docs):
     assert mixed.columns == [*docs.columns, "copy", "taken"]
 
 
+def test_at_most_one_document_of_a_source_is_cut(spark):
+    rows = [(i, f"s{i % 4}", " ".join(f"{i}-{k}" for k in range(100))) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    texts = {i: text for i, _, text in rows}
+    cut = [r for r in mixing.mixture(docs).collect() if r.text != texts[r.doc_id]]
+    assert len({r.source for r in cut}) == len(cut) > 0
+    assert all(r.text in texts[r.doc_id] and len(r.text.split()) == r.taken for r in cut)
+    assert any(not texts[r.doc_id].startswith(r.text) for r in cut)
+
+
 def test_no_documents(docs):
     assert mixing.mix(mixing.sized(docs.where("false"))).count() == 0
     assert mixing.mix(mixing.sized(docs.where("source = 'e'"))).agg({"taken": "sum"}).first()[0] == 0

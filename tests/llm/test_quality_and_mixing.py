@@ -108,6 +108,15 @@ def test_at_most_one_document_of_a_source_is_cut(spark):
     assert any(not texts[r.doc_id].startswith(r.text) for r in cut)
 
 
+def test_a_small_source_of_short_texts_meets_its_target(spark):
+    rows = [(i, "a", "two words") for i in range(500)] + [(i, "b", "w " * 300) for i in range(500, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = {"a": 0, "b": 0}
+    for r in mixing.mix(mixing.sized(docs)).collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 3000, "b": 148000}
+
+
 def test_no_documents(docs):
     assert mixing.mix(mixing.sized(docs.where("false"))).count() == 0
     assert mixing.mix(mixing.sized(docs.where("source = 'e'"))).agg({"taken": "sum"}).first()[0] == 0

@@ -9,6 +9,8 @@ threshold are personal data themselves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TERM = r"[\p{L}\p{N}]+"
 MIN_TERM_LENGTH = 3
 MIN_OCCURRENCES = 3
-MIN_OWN = 0.8
+# Words on one side of a term that, if equal in two places, make them copies of one passage.
+CONTEXT = 5
 MIN_DISCLOSURE = 0.8
 
 
@@ -56,9 +59,10 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, min_disclosure: flo
     ``identifiers`` has ``doc_id, key, spans`` per row of ``docs``.  With ``P``
     the share of the corpus' words that stand in documents with the identifier,
     and ``Q`` that share among the occurrences of the term, the term discloses
-    ``1 - log Q / log P`` of the identifier.  A chance or a copied passage must
-    not count: at least ``MIN_OCCURRENCES`` occurrences are needed, and of their
-    neighbouring words a share of ``MIN_OWN`` that only one text has there.
+    ``1 - log Q / log P`` of the identifier.  Words inside identifiers are no
+    occurrences.  A chance or a copied passage must not count: the ``CONTEXT``
+    words before the term, and those after it, must differ between at least
+    ``MIN_OCCURRENCES`` places.
     """
     values = identifiers.select("doc_id", "key", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"])))
                                 .alias("identifier"))
@@ -66,31 +70,39 @@ def revealing_terms(docs: DataFrame, identifiers: DataFrame, min_disclosure: flo
                      .where("low <> high").select("identifier"), "shared-identifiers")
     carriers = written(values.join(shared, "identifier").groupBy("doc_id", "key").agg(
         F.collect_set("identifier").alias("identifiers")), "identifier-carriers")
-    words = join_on(keyed(docs), carriers, ["doc_id", "key"], "inner").select(
-        "key", "identifiers", _terms(F.col("text")).alias("terms"))
+    # An identifier stands as one word, too short for a term.
+    plain = _replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" 0 "))
+    words = with_identifiers(join_on(keyed(docs), carriers, ["doc_id", "key"], "inner"), "spans").select(
+        "key", "identifiers", _terms(plain).alias("terms"))
     each = words.select("key", "identifiers", F.posexplode("terms").alias("at", "term"), "terms")
-    neighbours = F.array(*[F.struct(F.lit(side).alias("side"), F.get("terms", F.col("at") + side).alias("word"))
-                           for side in (-1, 1)])
-    pairs = each.select("key", "term", F.explode(neighbours).alias("neighbour"), "identifiers").select(
-        "key", "term", "neighbour", F.explode("identifiers").alias("identifier"))
-    places = pairs.groupBy("identifier", "term", "neighbour").agg(
+    # Where the text begins or ends sooner, the context is the text's own.
+    before = F.when(F.col("at") >= CONTEXT, F.xxhash64(F.slice("terms", F.col("at") - CONTEXT + 1, F.lit(CONTEXT))))
+    after = F.when(F.col("at") + CONTEXT < F.size("terms"), F.xxhash64(F.slice("terms", F.col("at") + 2, F.lit(CONTEXT))))
+    contexts = F.array(*[F.struct(F.lit(side).alias("side"), F.coalesce(nearby, "key").alias("words"))
+                         for side, nearby in (("before", before), ("after", after))])
+    pairs = each.select("key", "term", F.explode(contexts).alias("context"), "identifiers").select(
+        "key", "term", "context", F.explode("identifiers").alias("identifier"))
+    places = pairs.groupBy("identifier", "term", "context").agg(
         F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-    own = F.when(F.col("low") == F.col("high"), F.col("n")).otherwise(0)
     together = written(places.groupBy("identifier", "term").agg(
-        (F.sum("n") / 2).alias("n"), (F.sum(own) / 2).alias("own"), F.min("low").alias("low"),
+        (F.sum("n") / 2).alias("n"), F.count_if(F.col("context.side") == "before").alias("before"),
+        F.count_if(F.col("context.side") == "after").alias("after"), F.min("low").alias("low"),
         F.max("high").alias("high")), "terms-with-identifiers")
-    likely = together.where((F.col("n") >= MIN_OCCURRENCES) & (F.col("own") >= MIN_OWN * F.col("n"))
-                            & (F.col("low") != F.col("high")) & (F.length("term") >= MIN_TERM_LENGTH))
+    likely = together.where((F.least("before", "after") >= MIN_OCCURRENCES) & (F.col("low") != F.col("high"))
+                            & (F.length("term") >= MIN_TERM_LENGTH))
     candidates = written(likely.select("term").distinct(), "candidate-terms")
     if candidates.isEmpty():
         return candidates
-    corpus = written(docs.select(F.explode(_terms(text_of("text"))).alias("term")).join(
-        candidates.withColumn("candidate", F.lit(True)), "term", "left").groupBy(
-        F.when(F.col("candidate"), F.col("term")).alias("term")).agg(F.count("*").alias("total")), "term-counts")
+    inside = identifiers.select(F.explode("spans").alias("span")).select(F.explode(_terms(F.col("span.value"))).alias("term"))
+    occurrences = docs.select(F.explode(_terms(text_of("text"))).alias("term"), F.lit(1).alias("count")).unionByName(
+        inside.withColumn("count", F.lit(-1)))
+    corpus = written(occurrences.join(candidates.withColumn("candidate", F.lit(True)), "term", "left").groupBy(
+        F.when(F.col("candidate"), F.col("term")).alias("term")).agg(F.sum("count").alias("total")), "term-counts")
     everything = corpus.agg(F.sum("total")).first()[0]
     around = together.groupBy("identifier").agg(F.sum("n").alias("around"))
     share = F.least(F.col("around") / everything, F.lit(1 - 1e-9))
-    disclosed = 1 - F.log(F.col("n") / F.col("total")) / F.log(share)
+    # Identifiers that overlap are taken off the total twice.
+    disclosed = 1 - F.log(F.col("n") / F.greatest("n", "total")) / F.log(share)
     return (likely.join(around, "identifier").join(corpus, "term").where(disclosed >= min_disclosure)
             .select("term").distinct())
 
@@ -136,18 +148,22 @@ def sanitised(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("key").alias(key), F.col("terms").alias(f"{spans}_terms"))
     found = join_on(with_identifiers(docs, spans).withColumn(key, text_key()), terms, ["doc_id", key])
     every = F.concat(F.col(spans), F.coalesce(f"{spans}_terms", F.array().cast(found.schema[spans].dataType)))
-    by_start = F.array_sort(F.transform(every, lambda s: F.struct(
+    done = _replaced(F.col("text"), every, lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+    text = F.when(F.size(every) > 0, done).otherwise(F.col("text"))
+    return found.withColumn("text", text).select(*docs.columns)
+
+
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with each of ``spans`` replaced by its mark; of overlapping ones the first gives the mark."""
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), (-s["end"]).alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(
+    return F.aggregate(
         by_start, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         lambda d, s: F.when(s["start"] < d["at"], F.struct(F.greatest(d["at"], -s["end"]).alias("at"),
                                                          d["text"].alias("text"))).otherwise(
             F.struct((-s["end"]).alias("at"), F.concat(
-                d["text"], F.substr(F.col("text"), d["at"] + 1, s["start"] - d["at"]), F.lit("["),
-                F.upper(s["kind"]), F.lit("]")).alias("text"))),
-        lambda d: F.concat(d["text"], F.substr(F.col("text"), d["at"] + 1)))
-    text = F.when(F.size(every) > 0, done).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+                d["text"], F.substr(text, d["at"] + 1, s["start"] - d["at"]), mark(s)).alias("text"))),
+        lambda d: F.concat(d["text"], F.substr(text, d["at"] + 1)))
 
 
 def _terms(text: Column) -> Column:

@@ -8,7 +8,7 @@ up in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Generator, Iterable
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,7 +33,6 @@ INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 BLANKS = re.compile(r"[ \t\n\f\r]+")
 # Tags that end across open cells, up to their table.
 TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
-MAX_DEPTH = 150
 
 
 class Node(list):
@@ -48,6 +47,8 @@ class Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
+        # Where the elements of each tag stand in ``open``.
+        self.depths: dict[str, list[int]] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -59,8 +60,8 @@ class Tree(HTMLParser):
         given = dict(attrs)
         node = Node(tag, tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or "")))
         self.open[-1].append(node)
-        # Deeper elements pass their text to the last open one.
-        if tag not in VOID and (len(self.open) < MAX_DEPTH or node.hidden):
+        if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
@@ -70,12 +71,26 @@ class Tree(HTMLParser):
         self.open[-1].append(data)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in within:
-                return
+        depth = self._last(tags)
+        if depth and depth >= self._last(within):
+            while len(self.open) > depth:
+                self.depths[self.open.pop().tag].pop()
+
+    def _last(self, tags: set[str]) -> int:
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+
+def unrolled(job: Generator):
+    """The result of ``job``, which yields each generator whose result it needs; nesting may be of any depth."""
+    jobs, result = [job], None
+    while jobs:
+        try:
+            jobs.append(jobs[-1].send(result))
+            result = None
+        except StopIteration as done:
+            jobs.pop()
+            result = done.value
+    return result
 
 
 class Page:
@@ -103,7 +118,7 @@ class Page:
         self.gap, self.blank = 0, not exact and plain.endswith(" ")
         self.out.append(plain if exact else plain.rstrip(" "))
 
-    def render(self, nodes: Iterable[Node | str], parent: str) -> None:
+    def render(self, nodes: Iterable[Node | str], parent: str) -> Generator:
         number = 0
         for node in nodes:
             if isinstance(node, str):
@@ -114,7 +129,7 @@ class Page:
                 self.gap, self.blank = self.gap + 1, False
             elif node.tag == "table":
                 self.breaks(2)
-                for line in table_lines(node):
+                for line in (yield table_lines(node)):
                     self.write(line, exact=True)
                     self.breaks(1)
                 self.breaks(2)
@@ -125,15 +140,15 @@ class Page:
                     number += 1
                     self.write(f"{number}. " if parent == "ol" else "- ")
                     self.blank = True
-                self.render(node, "pre" if parent == "pre" else node.tag)
+                yield self.render(node, "pre" if parent == "pre" else node.tag)
                 self.breaks(lines)
 
 
-def table_lines(table: Node) -> list[str]:
+def table_lines(table: Node) -> Generator:
     """Rows of the table with cells padded to the width of their column; text outside of cells comes first."""
     rows, loose = [], Page()
 
-    def visit(node: Node) -> None:
+    def visit(node: Node) -> Generator:
         for child in node:
             if isinstance(child, str):
                 loose.write(child)
@@ -141,23 +156,26 @@ def table_lines(table: Node) -> list[str]:
                 continue
             elif child.tag == "tr":
                 cells = [c for c in child if isinstance(c, Node) and c.tag in ("td", "th")]
-                loose.render([c for c in child if isinstance(c, str) or c.tag not in ("td", "th")], "tr")
-                rows.append([BLANKS.sub(" ", rendered(c)) for c in cells if not c.hidden])
+                yield loose.render([c for c in child if isinstance(c, str) or c.tag not in ("td", "th")], "tr")
+                rows.append([])
+                for cell in cells:
+                    if not cell.hidden:
+                        rows[-1].append(BLANKS.sub(" ", (yield rendered(cell))))
             elif child.tag in ("thead", "tbody", "tfoot"):
-                visit(child)
+                yield visit(child)
             else:
-                loose.render([child], "table")
+                yield loose.render([child], "table")
                 loose.breaks(1)
 
-    visit(table)
+    yield visit(table)
     widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
     lines = ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows]
     return [*"".join(loose.out).split("\n"), *lines]
 
 
-def rendered(node: Node) -> str:
+def rendered(node: Node) -> Generator:
     page = Page()
-    page.render(node, node.tag)
+    yield page.render(node, node.tag)
     return "".join(page.out)
 
 
@@ -166,7 +184,7 @@ def visible_text(html: str) -> str:
     tree = Tree()
     tree.feed(html)
     tree.close()
-    return rendered(tree.open[0])
+    return unrolled(rendered(tree.open[0]))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from airtide.session import work_path
     ("<p hidden>no<p style='display: none'>no</p><script>'<p>no'</script><!-- no --><p>yes", "yes"),
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("a <i> b </i> c", "a b c"), ("<div>" * 5000 + "deep", "deep"),
     ("<table><tr><td><table><tr><td>in</table></table>", "in"), ("</p></div>x<", "x<"),
+    ("<b>" * 50000 + "<table><tr><td>a</td><td>b</td></table>", "a  b"),
+    ("<i>" * 200 + "<div hidden><div>no</div>no</div>yes", "yes"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text

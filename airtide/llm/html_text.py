@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Generator, Iterable
 from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -94,21 +95,27 @@ def unrolled(job: Generator):
 
 
 class Page:
-    """Lines of text; ``gap`` line breaks are due before the next word."""
+    """Lines of text; ``gap`` line breaks are due before the next word.
+
+    ``blocks`` tells whether blocks or blank lines divide the text.
+    """
 
     def __init__(self) -> None:
         self.out: list[str] = []
         self.gap, self.blank = 0, False
+        self.blocks = self.block_due = False
 
     def breaks(self, lines: int) -> None:
         if lines:
-            self.gap, self.blank = max(self.gap, lines), False
+            self.gap, self.blank, self.block_due = max(self.gap, lines), False, True
 
     def write(self, text: str, exact: bool = False) -> None:
         plain = text if exact else BLANKS.sub(" ", text)
         if not plain.strip(" "):
             self.blank |= bool(plain)
             return
+        self.blocks |= bool(self.out) and (self.block_due or self.gap > 1) or exact and "\n" in plain
+        self.block_due = False
         if self.gap or not self.out:
             self.out.append("\n" * (self.gap if self.out else 0))
             plain = plain if exact else plain.lstrip(" ")
@@ -129,9 +136,10 @@ class Page:
                 self.gap, self.blank = self.gap + 1, False
             elif node.tag == "table":
                 self.breaks(2)
-                for line in (yield table_lines(node)):
-                    self.write(line, exact=True)
-                    self.breaks(1)
+                for text, lines in (yield table_parts(node)):
+                    self.breaks(lines)
+                    self.write(text, exact=True)
+                    self.breaks(lines)
                 self.breaks(2)
             else:
                 lines = 2 if node.tag in SPACED else 1 if node.tag in BLOCKS else 0
@@ -144,8 +152,12 @@ class Page:
                 self.breaks(lines)
 
 
-def table_lines(table: Node) -> Generator:
-    """Rows of the table with cells padded to the width of their column; text outside of cells comes first."""
+def table_parts(table: Node) -> Generator:
+    """Texts of the table, each with the line breaks around it; text outside of cells comes first.
+
+    Cells are padded to the width of their column, line by line.  In a row where
+    a cell holds several blocks, the cells follow each other as blocks instead.
+    """
     rows, loose = [], Page()
 
     def visit(node: Node) -> Generator:
@@ -160,7 +172,9 @@ def table_lines(table: Node) -> Generator:
                 rows.append([])
                 for cell in cells:
                     if not cell.hidden:
-                        rows[-1].append(BLANKS.sub(" ", (yield rendered(cell))))
+                        page = Page()
+                        yield page.render(cell, cell.tag)
+                        rows[-1].append(page)
             elif child.tag in ("thead", "tbody", "tfoot"):
                 yield visit(child)
             else:
@@ -168,9 +182,19 @@ def table_lines(table: Node) -> Generator:
                 loose.breaks(1)
 
     yield visit(table)
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows]
-    return [*"".join(loose.out).split("\n"), *lines]
+    parts, aligned = [("".join(loose.out), 1)], []
+    for row in rows:
+        texts = ["".join(cell.out) for cell in row]
+        if any(cell.blocks for cell in row):
+            parts += [(text, 2) for text in texts]
+        else:
+            aligned.append((len(parts), list(zip_longest(*[text.split("\n") for text in texts], fillvalue=""))))
+            parts.append(("", 1))
+    widths = [max(map(len, column)) for column in zip_longest(
+        *[line for _, lines in aligned for line in lines], fillvalue="")]
+    for at, lines in aligned:
+        parts[at] = "\n".join("  ".join(c.ljust(w) for c, w in zip(line, widths, strict=False)).rstrip() for line in lines), 1
+    return parts
 
 
 def rendered(node: Node) -> Generator:

@@ -21,6 +21,9 @@ from airtide.session import work_path
     ("<pre>a  b\n  c</pre>", "a  b\n  c"), ("a <i> b </i> c", "a b c"), ("<div>" * 5000 + "deep", "deep"),
     ("<table><tr><td><table><tr><td>in</table></table>", "in"), ("</p></div>x<", "x<"),
     ("<b>" * 50000 + "<table><tr><td>a</td><td>b</td></table>", "a  b"),
+    ("<table><tr><td>menu<td><p>one<p>two<ul><li>a<li>b</ul><pre>x\n  y</pre><tr><td>k<td>v</table>",
+     "menu\n\none\n\ntwo\n\n- a\n- b\n\nx\n  y\n\nk  v"),
+    ("<table><tr><td>a<br>bcd<td>x<br>y<tr><td><p>e</p><td>z</table>", "a    x\nbcd  y\ne    z"),
     ("<i>" * 200 + "<div hidden><div>no</div>no</div>yes", "yes"),
 ])
 def test_visible_text(html, text):

@@ -5,11 +5,13 @@ Each applies one operator to its whole table with production settings.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtide.llm import (decontaminate, html_text, mixing, personal_data, quality_rules, secret_scan, simhash_dedup,
-                         toxicity, url_reputation, warc)
+from airtide.llm import (decontaminate, html_text, mixing, personal_data, phrases, quality_rules, secret_scan,
+                         simhash_dedup, token_files, toxicity, url_reputation, warc, whitening)
 from airtide.llm.common import read
 from airtide.session import work_path
 
@@ -73,3 +75,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it is kept."""
     judged = quality_rules.judge(read(spark, data_dir, "documents").select("doc_id", "source", "text"))
     return judged.select("doc_id", "quality.*")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the strongest components, one row each."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", whitening.quantised(F.col("embedding")).alias("x"))
+    each = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return whitening.whiten(vectors).select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Every document's place and checksum in new token files; ``tokenizer`` defaults to one in ``TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = token_files.write(read(spark, data_dir, "documents"), work_path(spark, "tokens"), tokenizer, end_id)
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each language that belong together."""
+    return phrases.collocations(read(spark, data_dir, "documents"))

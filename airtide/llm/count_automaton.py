@@ -2,7 +2,7 @@
 
 Reading a phrase word by word from the root, the weight of its last arc is its
 count (0 if it was not counted).  Phrases that begin alike share their first
-arcs, and states that continue alike, with equal counts, are one state.
+arcs, and states that continue alike, with equal counts and equally deep, are one state.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ NONE = -1
 
 
 class CountAutomaton:
-    """``words`` are the labels, sorted; the arcs of state ``s`` are rows ``first[s]`` to ``first[s + 1]``.
+    """``words`` are the labels, sorted; the arcs of state ``s`` are ``first[s]`` to ``first[s + 1]``, exclusive.
 
     The last state is the root, state 0 has no arcs.
     """
@@ -33,8 +33,8 @@ class CountAutomaton:
         The deepest arcs come first.  As the phrases are sorted, a state is
         finished where its prefix ends, and then joins an equal one if there is any.
         """
-        known: dict[bytes, int] = {b"": 0}
         arcs: list[np.ndarray] = []
+        ends, made = [0], 1
         # Every prefix once, with the count of the phrase that ends there and the state that follows.
         rows, weight, target = phrases, counts, np.zeros(len(phrases), np.int64)
         for depth in range(phrases.shape[1] - 1, -1, -1):
@@ -42,17 +42,28 @@ class CountAutomaton:
             of_level = np.column_stack([rows[deep, depth], target[deep], weight[deep]]).astype(np.int64)
             prefixes = rows[deep, :depth]
             starts = np.flatnonzero(np.append(True, (prefixes[1:] != prefixes[:-1]).any(axis=1))[:len(prefixes)])
+            lengths = np.diff(np.append(starts, len(prefixes)))
             states = np.empty(len(starts), np.int64)
-            edges = np.append(starts, len(prefixes)).tolist()
-            for i, (a, b) in enumerate(pairwise(edges)):
-                key = of_level[a:b].tobytes()
+            # Most states have one arc: equal ones are found at once.
+            alone = np.flatnonzero(lengths == 1)
+            order, begins = _grouped(of_level[starts[alone]])
+            states[alone[order]] = made + np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(order))))
+            singles = of_level[starts[alone[order[begins]]]]
+            sizes = [1] * len(singles)
+            arcs.append(singles)
+            made += len(singles)
+            known: dict[bytes, int] = {}
+            for i in np.flatnonzero(lengths > 1).tolist():
+                state = of_level[starts[i]:starts[i] + lengths[i]]
+                key = state.tobytes()
                 if key not in known:
-                    known[key] = len(known)
-                    arcs.append(of_level[a:b])
+                    known[key] = made
+                    made += 1
+                    arcs.append(state)
+                    sizes.append(len(state))
                 states[i] = known[key]
+            ends += sizes
             if depth == 0:
-                if len(states) and states[0] != len(known) - 1:
-                    arcs.append(of_level)
                 break
             # The prefixes that have longer phrases join those that end here.
             longer = np.full((len(starts), rows.shape[1]), NONE, rows.dtype)
@@ -64,7 +75,7 @@ class CountAutomaton:
             rows = rows[order][begins]
             weight, target = np.add.reduceat(weight[order], begins), np.maximum.reduceat(target[order], begins)
         table = np.concatenate(arcs) if arcs else np.zeros((0, 3), np.int64)
-        first = np.cumsum([0, 0, *map(len, arcs)])
+        first = np.cumsum([0, *ends])
         return cls(words, first, *table.T)
 
     def phrases(self) -> tuple[np.ndarray, np.ndarray]:

@@ -8,8 +8,9 @@ an automaton of their parts' counts, which gives their scores.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -96,7 +97,7 @@ class _Table:
     """Counts of phrases of up to three words, by words numbered as they come; 0 is no word."""
 
     def __init__(self):
-        self.number: dict[bytes, int] = {b".": 0}
+        self.number: dict[bytes, int] = defaultdict(count(1).__next__, {b".": 0})
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.merged = self.waiting = 0
 
@@ -110,7 +111,7 @@ class _Table:
         while start < len(data):
             end = data.find(b" ", start + SLICE_BYTES)
             end = len(data) if end < 0 else end
-            ids = np.array(before + [number.setdefault(w, len(number)) for w in data[start:end].split()], np.int64)
+            ids = np.fromiter(chain(before, map(number.__getitem__, data[start:end].split())), np.int64)
             third, second, first = ids[2:], ids[1:-1], ids[:-2]
             one = third > 0
             two = one & (second > 0)
@@ -142,11 +143,12 @@ class _Table:
         words = sorted(self.number.keys() - {b"."})
         place = np.full(len(self.number), NONE)
         place[[self.number[w] for w in words]] = np.arange(len(words))
-        phrases = place[np.column_stack([keys >> 42, keys >> 21 & 0x1FFFFF, keys & 0x1FFFFF])]
+        columns = [place[keys >> 42], place[keys >> 21 & 0x1FFFFF], place[keys & 0x1FFFFF]]
         digest = np.array([xxhash.xxh64_intdigest(w) >> 1 for w in words] + [0], np.int64)
-        begins = (digest[phrases[:, 0]] + 31 * (digest[phrases[:, 1]] >> 7)) % ranges
-        order = np.lexsort([*phrases.T[::-1], begins])
-        phrases, counts, begins = phrases[order], counts[order], begins[order]
+        begins = ((digest[columns[0]] >> 8) + (digest[columns[1]] >> 2)) % ranges
+        order = np.argsort((columns[0] + 1 << 42) + (columns[1] + 1 << 21) + columns[2])
+        order = order[np.argsort(begins[order], kind="stable")]
+        phrases, counts, begins = np.column_stack(columns)[order], counts[order], begins[order]
         edges = np.flatnonzero(np.append(True, begins[1:] != begins[:-1])[:len(begins)])
         for a, b in pairwise(np.append(edges, len(begins)).tolist()):
             used, local = np.unique(phrases[a:b], return_inverse=True)

@@ -32,9 +32,11 @@ from airtide.llm.common import text_of
 MAGIC = b"CHUNKED1"
 BLOCK_BITS = 512
 ROLL_TOKENS = 1 << 24
+TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 20_000
 KNOWN_CHARACTERS = 1 << 25
-# Byte-level tokens never reach over a blank that a word follows.
-BOUNDARY = re.compile(r"(?= \S)")
+# Byte-level tokens never reach over a blank that a word follows, nor over a single line end between words.
+BOUNDARY = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 MANIFEST = "part int, number int, file string, documents long, tokens long"
 
 
@@ -48,21 +50,33 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         before = self.tokenizer.pre_tokenizer
         self.by_word = (isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
-                        and self.tokenizer.normalizer is None)
-        self.known: dict[str, list[int]] = {}
-        self.held = 0
+                        and self.tokenizer.normalizer is None and len(self._ids("\n")) == 1)
+        self.known: dict[str, bytes] = {}
+        self.characters = 0
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        pieces = BOUNDARY.split(text)
-        unseen = [p for p in set(pieces) if p not in self.known]
-        if self.held > KNOWN_CHARACTERS:
-            self.known, self.held, unseen = {}, 0, list(set(pieces))
-        for piece, encoded in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False), strict=True):
-            self.known[piece] = encoded.ids
-            self.held += len(piece) + 50
-        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, pieces)), np.uint32)
+            return [self._ids(t) for t in texts]
+        pieces = [BOUNDARY.split(t) for t in texts]
+        if self.characters > KNOWN_CHARACTERS:
+            self.known, self.characters = {}, 0
+        unseen = set().union(*pieces) - self.known.keys()
+        self.characters += sum(map(len, unseen)) + 50 * len(unseen)
+        single = [w for w in unseen if w.isprintable() and " " not in w[1:]]
+        for i in range(0, len(single), WORDS_AT_ONCE):
+            self._learn(single[i:i + WORDS_AT_ONCE])
+        self.known.update((w, self._ids(w).tobytes()) for w in unseen - self.known.keys())
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words without white space inside as lines of one text, which is faster than one by one."""
+        ids = self._ids("\n".join([*words, ""]))
+        ends = np.flatnonzero(ids == self._ids("\n")[0])
+        data, at = ids.tobytes(), (4 * ends).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(4 * ends[:-1] + 4).tolist()], at, strict=True))
 
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, roll_tokens: int = ROLL_TOKENS) -> str:
@@ -173,13 +187,15 @@ def _write_files(batches: Iterator[pd.DataFrame], folder: str, tokenizer: str, e
         done.append((part, len(done), name, len(documents), tokens))
 
     for batch in batches:
-        for doc, text in zip(batch["id"], batch["text"], strict=True):
-            documents.append(None if doc is None else int(doc))
-            held.append(np.append(encoder.encode(text), np.uint32(end_id)))
-            tokens += len(held[-1])
-            if tokens >= roll_tokens:
-                close()
-                documents, held, tokens = [], [], 0
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            few = batch[at:at + TEXTS_AT_ONCE]
+            for doc, ids in zip(few["id"], encoder.encode(few["text"].tolist()), strict=True):
+                documents.append(None if doc is None else int(doc))
+                held.append(np.append(ids, np.uint32(end_id)))
+                tokens += len(held[-1])
+                if tokens >= roll_tokens:
+                    close()
+                    documents, held, tokens = [], [], 0
     if documents:
         close()
     yield pd.DataFrame(done, columns=[c.split()[0] for c in MANIFEST.split(", ")])

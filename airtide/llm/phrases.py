@@ -25,7 +25,8 @@ from airtide.llm.count_automaton import NONE, CountAutomaton, union
 SEPARATORS = b".,;:!?\n\x0b\x0c\r"
 RANGE_BYTES = 1 << 24
 SLICE_BYTES = 1 << 22
-TABLE_PHRASES = 1 << 22
+TEXTS_AT_ONCE = 500
+TABLE_PHRASES = 3 << 20
 # Words of a table are numbered with 21 bits, three to a key.
 MAX_WORDS = 1 << 20
 SCALE = 1_000_000
@@ -141,12 +142,12 @@ class _Table:
             return
         keys, counts = self.counts()
         words = sorted(self.number.keys() - {b"."})
-        place = np.full(len(self.number), NONE)
+        place = np.full(len(self.number), NONE, np.int32)
         place[[self.number[w] for w in words]] = np.arange(len(words))
         columns = [place[keys >> 42], place[keys >> 21 & 0x1FFFFF], place[keys & 0x1FFFFF]]
         digest = np.array([xxhash.xxh64_intdigest(w) >> 1 for w in words] + [0], np.int64)
         begins = ((digest[columns[0]] >> 8) + (digest[columns[1]] >> 2)) % ranges
-        order = np.argsort((columns[0] + 1 << 42) + (columns[1] + 1 << 21) + columns[2])
+        order = np.argsort((columns[0].astype(np.int64) << 42) + (columns[1].astype(np.int64) << 21) + columns[2])
         order = order[np.argsort(begins[order], kind="stable")]
         phrases, counts, begins = np.column_stack(columns)[order], counts[order], begins[order]
         edges = np.flatnonzero(np.append(True, begins[1:] != begins[:-1])[:len(begins)])
@@ -167,7 +168,7 @@ def _shard_automata(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd
                 yield pd.DataFrame({"lang": [lang], "range": [at], "automaton": [automaton]})
         tables.clear()
 
-    for batch in batches:
+    for batch in (rows[at:at + TEXTS_AT_ONCE] for rows in batches for at in range(0, len(rows), TEXTS_AT_ONCE)):
         for lang, texts in batch.groupby("lang", sort=False)["text"]:
             tables.setdefault(lang, _Table()).add(texts)
         if (sum(map(len, tables.values())) > TABLE_PHRASES

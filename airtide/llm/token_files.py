@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from array import array
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -35,48 +36,78 @@ ROLL_TOKENS = 1 << 24
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 20_000
 KNOWN_CHARACTERS = 1 << 25
-# Byte-level tokens never reach over a blank that a word follows, nor over a single line end between words.
-BOUNDARY = re.compile(r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+BOUNDARY = re.compile(r"(?= \S)")
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?]*)")
 MANIFEST = "part int, number int, file string, documents long, tokens long"
 
 
 class Encoder:
     """A tokenizer file of the ``tokenizers`` library that encodes each distinct word once.
 
-    Texts are cut into words only for tokenizers that never join them.
+    Texts are cut into words only for byte-level tokenizers, whose tokens never
+    reach over a blank that a word follows.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         before = self.tokenizer.pre_tokenizer
         self.by_word = (isinstance(before, ByteLevel) and before.use_regex and not before.add_prefix_space
-                        and self.tokenizer.normalizer is None and len(self._ids("\n")) == 1)
-        self.known: dict[str, bytes] = {}
-        self.characters = 0
+                        and self.tokenizer.normalizer is None and len(self._ids("\r")) == 1)
+        if self.by_word:
+            # How the vocabulary writes letters and a blank.
+            self.written = {ord(c): "".join(p for p, _ in before.pre_tokenize_str(c)) for c in LETTERS + " "}
+            # A word as it is after a blank; with a blank before it, as it is at the start of a text.
+            self.known: dict[str, bytes] = {}
+            self.marks: dict[str, bytes] = {}
+            self.characters = 0
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         if not self.by_word:
             return [self._ids(t) for t in texts]
-        pieces = [BOUNDARY.split(t) for t in texts]
         if self.characters > KNOWN_CHARACTERS:
-            self.known, self.characters = {}, 0
-        unseen = set().union(*pieces) - self.known.keys()
-        self.characters += sum(map(len, unseen)) + 50 * len(unseen)
-        single = [w for w in unseen if w.isprintable() and " " not in w[1:]]
-        for i in range(0, len(single), WORDS_AT_ONCE):
-            self._learn(single[i:i + WORDS_AT_ONCE])
-        self.known.update((w, self._ids(w).tobytes()) for w in unseen - self.known.keys())
+            self.known, self.marks, self.characters = {}, {}, 0
+        pieces = [t.split(" ") for t in texts]
+        unseen = self._unseen(pieces)
+        if any(not w or w[0].isspace() and w[0] != " " for w in unseen):
+            # White space may join the blank before it.
+            pieces = [[p[at > 0:] for at, p in enumerate(BOUNDARY.split(t))] for t in texts]
+            unseen = self._unseen(pieces)
+        self._learn(unseen)
         return [np.frombuffer(b"".join(map(self.known.__getitem__, p)), np.uint32) for p in pieces]
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words without white space inside as lines of one text, which is faster than one by one."""
-        ids = self._ids("\n".join([*words, ""]))
-        ends = np.flatnonzero(ids == self._ids("\n")[0])
-        data, at = ids.tobytes(), (4 * ends).tolist()
-        self.known.update((w, data[a:b]) for w, a, b in zip(words, [0, *(4 * ends[:-1] + 4).tolist()], at, strict=True))
+    def _unseen(self, pieces: list[list[str]]) -> set[str]:
+        for p in pieces:
+            p[0] = " " + p[0]
+        return set(chain.from_iterable(pieces)).difference(self.known)
+
+    def _learn(self, words: set[str]) -> None:
+        others, model = [], self.tokenizer.model
+        self.characters += sum(map(len, words)) + 50 * len(words)
+        for word in words:
+            if found := PLAIN_WORD.fullmatch(word):
+                letters, marks = found.groups()
+                if letters not in self.known:
+                    tokens = model.tokenize((" " + letters).translate(self.written))
+                    self.known[letters] = array("I", [t.id for t in tokens]).tobytes()
+                if marks:
+                    if marks not in self.marks:
+                        self.marks[marks] = self._ids(marks).tobytes()
+                    self.known[word] = self.known[letters] + self.marks[marks]
+            elif word[:1] == " " or "\r" in word or word[-1].isspace():
+                self.known[word] = self._ids(word[1:] if word[0] == " " else " " + word).tobytes()
+            else:
+                others.append(word)
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            # Many words at once, parted by a token that joins none of them.
+            part = others[at:at + WORDS_AT_ONCE]
+            ids = self._ids("".join(f" {w}\r" for w in part))
+            ends = (4 * np.flatnonzero(ids == self._ids("\r")[0])).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
 
 
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, roll_tokens: int = ROLL_TOKENS) -> str:

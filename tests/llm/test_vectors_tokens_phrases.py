@@ -85,7 +85,7 @@ class _Source:
 
 
 TEXTS = ["", "  two  blanks   three\n\n lines \t\ttabs ", "it's a  don't , stop ... <|endoftext|> end", "été 日本語 \x1c x \xa0 y",
-         "a" * 5000, "word " * 3000, " x", "x ", "\n x\n  y", None, "it's a  don't , stop ... <|endoftext|> end"]
+         "a" * 5000, "word " * 3000, "Tschüß, déjà!? vu.\nnext\rline x\r y\n", "naïve' l'été d'où 3rd a1 ªº ×2", " x", "x ", "\n x\n  y", None, "it's a  don't , stop ... <|endoftext|> end"]
 
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, tmp_path):
@@ -161,7 +161,8 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, slice_bytes, table):
 
     def small(batches, ranges):
         phrases.SLICE_BYTES, phrases.TABLE_PHRASES = slice_bytes, table
-        return shards((part for b in batches for part in (b[:20], b[20:])), ranges)
+        phrases.TEXTS_AT_ONCE = 20
+        return shards(batches, ranges)
 
     monkeypatch.setattr(phrases, "_shard_automata", small)
     got = phrases.collocations(docs, min_count=5, top=40).orderBy("lang", "rank").collect()

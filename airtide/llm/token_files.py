@@ -17,6 +17,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -35,7 +36,7 @@ BLOCK_BITS = 512
 ROLL_TOKENS = 1 << 24
 TEXTS_AT_ONCE = 500
 WORDS_AT_ONCE = 20_000
-KNOWN_CHARACTERS = 1 << 25
+KNOWN_CHARACTERS = 1 << 26
 BOUNDARY = re.compile(r"(?= \S)")
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 PLAIN_WORD = re.compile(f"([{LETTERS}]+)([.,;:!?]*)")
@@ -110,6 +111,12 @@ class Encoder:
             self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends[:-1])], ends, strict=True))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """Later tasks of a worker go on with the words that earlier ones encoded."""
+    return Encoder(path)
+
+
 def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, roll_tokens: int = ROLL_TOKENS) -> str:
     """Encode every row of ``docs(doc_id, text)`` into files in a new ``folder``, and return it.
 
@@ -206,7 +213,7 @@ def _write_files(batches: Iterator[pd.DataFrame], folder: str, tokenizer: str, e
                  roll_tokens: int) -> Iterator[pd.DataFrame]:
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+    encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
     documents: list[int | None] = []
     held: list[np.ndarray] = []
     tokens, done = 0, []

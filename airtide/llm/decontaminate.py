@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.common import join_on, keyed, text_of, written
+from airtide.llm.common import join_on, keyed, text_key, text_of, written
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -53,7 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS,
 
     ``docs(doc_id, text)``, ``benchmark(item_id, text)``.  Returns ``doc_id,
     item_id, start_shingle, distance, similarity`` with the best window per
-    document and item.  Items of fewer than five words cannot be told from
+    document and item, and as ``key`` a hash of the document's text.  Items of fewer than five words cannot be told from
     chance and are left out, as are NULL and empty texts on either side.
     Repeated rows of ``docs`` count as one document.
     """
@@ -93,14 +93,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS,
         F.col("similarity") >= min_similarity)
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("d"), (-F.col("start_shingle")).alias("s")))
     return alike.groupBy("doc_id", "key", "item_id").agg(best.alias("best")).select(
-        "doc_id", "item_id", (-F.col("best.s")).alias("start_shingle"), (-F.col("best.d")).alias("distance"),
+        "doc_id", "key", "item_id", (-F.col("best.s")).alias("start_shingle"), (-F.col("best.d")).alias("distance"),
         "best.similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item occurs.  Rows without ``doc_id`` stay."""
-    leaks = written(find_leaks(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` in which no benchmark item occurs; other texts of the same ``doc_id`` stay."""
+    leaks = written(find_leaks(docs, benchmark).select("doc_id", "key").distinct(), "contaminated")
+    same = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (text_key() == leaks["key"])
+    return docs.join(leaks, same, "left_anti")
 
 
 def _blocks(count: int) -> list[int]:

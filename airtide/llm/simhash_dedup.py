@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtide.llm.common import text_of, written
+from airtide.llm.common import text_key, text_of, unused, written
 from airtide.llm.components import components
 
 HASH_SEED = 42
@@ -46,13 +46,13 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` of every row of ``docs(doc_id, text)``; NULL text counts as empty."""
+    """``doc_id, key, fingerprint`` of every row of ``docs(doc_id, text)``; ``key`` is a hash of the text, NULL is empty."""
 
     @F.pandas_udf("long")
     def of_texts(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of_texts(text_of("text")).alias("fingerprint"))
+    return docs.select("doc_id", text_key().alias("key"), of_texts(text_of("text")).alias("fingerprint"))
 
 
 def near_links(prints: DataFrame, radius: int = 4, intact: int = 2) -> DataFrame:
@@ -91,28 +91,39 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, intact:
     without ``doc_id`` are linked but name no component (NULL if nothing in
     theirs has an id).  Other columns of ``docs`` are ignored.
     """
+    return _grouped(docs, shingle, radius, intact).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle: int, radius: int, intact: int = 2) -> DataFrame:
+    """``doc_id, key, fingerprint, component_id, root``: the group of every row, with an id and as one fingerprint."""
     prints = written(fingerprints(docs, shingle), "fingerprints")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     roots = components(near_links(distinct.select("fingerprint"), radius, intact))
     members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(members.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"))
+    return prints.join(members.join(named, "root").select("fingerprint", "component_id", "root"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their group, one row each, all columns kept.
+    """One row of each group of ``docs``, all columns kept: that with the smallest ``doc_id``.
 
+    Rows are known by id and text, so a text is only dropped for one like it.
     Rows without ``doc_id`` stay.
     """
-    groups = near_duplicates(docs, shingle, radius)
-    others = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-duplicates")
-    again = written(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1")
-                    .select("doc_id"), "repeated-ids")
-    kept = docs.join(others, "doc_id", "left_anti")
-    once = kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(again, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    groups = written(_grouped(docs, shingle, radius).where("doc_id IS NOT NULL"), "near-duplicate-groups")
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    sizes = groups.groupBy("root", "doc_id", "key").agg(F.count("*").alias("n")).join(first, "root")
+    kept = F.struct("doc_id", "key") == F.col("first")
+    others = written(sizes.where(~kept).select("doc_id", "key"), "near-duplicates")
+    again = written(sizes.where(kept & (F.col("n") > 1)).select("doc_id", "key"), "repeated-rows")
+    id_name, key = unused(docs, "_id"), unused(docs, "_key")
+    known = docs.withColumns({id_name: F.col("doc_id"), key: text_key()})
+    same = lambda table: (known[id_name] == table["doc_id"]) & (known[key] == table["key"])
+    single = known.join(others, same(others), "left_anti")
+    once = single.join(again, same(again), "left_semi").dropDuplicates([id_name, key])
+    return single.join(again, same(again), "left_anti").unionByName(once).select(*docs.columns)
 
 
 def _signed(value: int) -> int:

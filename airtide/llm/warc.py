@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def read(spark: SparkSession, folder: str, html: bool = False) -> DataFrame:
 def _write_files(batches: Iterator[pd.DataFrame], folder: str, date: str, roll_bytes: int) -> Iterator[pd.DataFrame]:
     store, path = FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
-    out, done = None, []
+    out, done, part = None, [], TaskContext.get().partitionId()
 
     def close() -> None:
         out.close()
@@ -76,7 +77,7 @@ def _write_files(batches: Iterator[pd.DataFrame], folder: str, date: str, roll_b
     for rows in batches:
         for row in rows.itertuples(index=False):
             if out is None:
-                name = f"pages-{int(row.id or 0):020d}-{row.digest[:16]}.warc.gz"
+                name = f"pages-{part:06d}-{len(done):06d}.warc.gz"
                 temporary, records, size = f"_{name}.{uuid.uuid4().hex}", 0, 0
                 out = store.open_output_stream(f"{path}/{temporary}", compression=None)
             member = gzip.compress(_record(row, date), mtime=0)

@@ -97,3 +97,10 @@ def test_urls_and_records_of_the_landed_pages(spark, small):
     landed = spark.read.parquet(f"{small}/pages.parquet")
     texts = html_text.extract(landed).where(F.col("text").contains("<div") | F.col("text").contains("track("))
     assert texts.count() == 0
+
+
+def test_copies_over_file_borders_all_come_back(spark, tmp_path):
+    rows = [(None if i % 2 else 5, f"http://a/{i}", "x" * 200 + "y" * (i % 3)) for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = warc.read(spark, warc.write(pages, str(tmp_path / "copies"), roll_bytes=1)).collect()
+    assert sorted(r["url"] for r in got) == sorted(url for _, url, _ in rows)

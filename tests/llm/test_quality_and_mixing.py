@@ -121,3 +121,21 @@ def test_no_documents(docs):
     assert mixing.mix(mixing.sized(docs.where("false"))).count() == 0
     assert mixing.mix(mixing.sized(docs.where("source = 'e'"))).agg({"taken": "sum"}).first()[0] == 0
     assert mixing.mixture(docs.where("false")).count() == 0
+
+
+def test_shards_meet_their_quotas_from_drawn_documents(spark):
+    rows = [(i, "ab"[i % 3 == 0], 10 + i % 7) for i in range(3000)] + [(None, "b", 50)] * 40
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    got = mixing.mix(docs, weights=(3, 1), shard_words=3000).toPandas()
+    for _, own in got.groupby("source"):
+        assert abs(own["taken"].sum() - own["target"].iloc[0]) < 100
+        rest = own["taken"] % own["size"]
+        assert (own["taken"] // own["size"]).nunique() <= 3 and 0 < (rest[own["doc_id"].notna()] > 0).sum() <= 12
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "a", f"w{i} x", 7, "kept", True) for i in range(9)],
+                                 "doc_id long, source string, text string, size int, copy string, taken boolean")
+    mixed = mixing.mixture(docs)
+    assert mixed.columns == [*docs.columns, "copy_", "taken_"]
+    assert {(r["size"], r["copy"], r["taken"]) for r in mixed.collect()} == {(7, "kept", True)}

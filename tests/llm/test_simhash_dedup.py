@@ -101,3 +101,11 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert dedup.near_duplicates(docs).count() == 0
     assert dedup.drop_near_duplicates(docs).count() == 0
+
+
+def test_dropping_keeps_every_text_of_a_repeated_id(spark):
+    a, b, c = ("".join(f"{x}{i} " for i in range(50)) for x in "abc")
+    rows = [(2, a), (2, b), (5, a), (5, c), (5, c), (None, a), (None, b), (7, "")]
+    kept = dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(2, a), (2, b), (5, c), (7, ""), (None, a), (None, b)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)

@@ -42,7 +42,7 @@ def select_winner(runs: DataFrame, horizons=HORIZONS) -> DataFrame:
     per_h = rows.groupBy(*GROUP, "horizon").agg(
         (F.sum_distinct("rmse") / F.count_distinct("rmse")).alias("_rmse"))
     grouped = per_h.filter(F.col("horizon").isin(*horizons)).groupBy(*GROUP).agg(
-        F.count_distinct("horizon").alias("_h"), F.avg("_rmse").alias("mean_rmse"))
+        F.count_distinct(F.when(F.col("_rmse").isNotNull(), F.col("horizon"))).alias("_h"), F.avg("_rmse").alias("mean_rmse"))
     complete = grouped.filter(F.col("_h") == len(horizons))
     order = F.struct("mean_rmse", "model", F.col("n_features").isNotNull().alias("_nn"), "n_features")
     return complete.groupBy("run_id").agg(F.min_by(F.struct("model", "n_features", "mean_rmse"), order).alias("_w")) \

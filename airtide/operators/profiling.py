@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtide.functions.timeparse import parse_utc_text
-from airtide.operators.quantiles import percentiles
+from airtide.operators.quantiles import column_percentiles
 from airtide.schemas import MEASUREMENTS, POLLUTANTS
 from airtide.sources.staging import stage
 
@@ -26,6 +26,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> D
 
     Columns without values have NULL quartiles.
     """
+    rows = stage(rows.select("timestamp", *columns), "profiled-rows")
     aggs = [F.count(F.lit(1)).alias("_rows"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")]
     for c in columns:
         v = F.col(c).cast("double")
@@ -33,18 +34,15 @@ def profile_columns(rows: DataFrame, columns: Sequence[str] = MEASUREMENTS) -> D
             F.count(v).alias("count"), F.count_if(v.isNull()).alias("nulls"), F.avg(v).alias("mean"),
             F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
             F.max(v).alias("max")).alias(c))
-    summary = rows.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s")) for c in columns])
-    quartile = {q: F.max(F.when(F.col("share") == share, F.col("percentile"))).alias(q)
-                for q, share in {"q25": 0.25, "q50": 0.5, "q75": 0.75}.items()}
-    quartiles = percentiles(stage(_long(rows, columns), "profiled-values"), ["column"], "value",
-                            [0.25, 0.5, 0.75]).groupBy("column").agg(*quartile.values())
-    return summary.select("_rows", "_first", "_last", F.explode(entries).alias("e")).withColumn(
-        "column", F.col("e.column")).join(quartiles, "column", "left").select(
-        "column", F.col("e.s.count").alias("count"), F.col("e.s.nulls").alias("nulls"),
+    quartiles = column_percentiles(rows, columns, [0.25, 0.5, 0.75])
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("s"), *[
+        F.lit(q).cast("double").alias(name) for name, q in zip(("q25", "q50", "q75"), quartiles[c][1], strict=True)])
+        for c in columns])
+    return rows.agg(*aggs).select("_rows", "_first", "_last", F.explode(entries).alias("e")).select(
+        F.col("e.column").alias("column"), F.col("e.s.count").alias("count"), F.col("e.s.nulls").alias("nulls"),
         F.col("e.s.mean").alias("mean"), F.col("e.s.std").alias("std"), F.col("e.s.min").alias("min"),
-        "q25", "q50", "q75", F.col("e.s.max").alias("max"), F.col("_rows").alias("rows"), F.col("_first").alias("first_ts"),
-        F.col("_last").alias("last_ts"))
+        "e.q25", "e.q50", "e.q75", F.col("e.s.max").alias("max"), F.col("_rows").alias("rows"),
+        F.col("_first").alias("first_ts"), F.col("_last").alias("last_ts"))
 
 
 def _long(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

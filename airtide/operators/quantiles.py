@@ -71,6 +71,53 @@ def percentiles(values: DataFrame, groups: Sequence[str], value: str, shares: Se
         *groups, "share", "n", between.alias("percentile"))
 
 
+def column_percentiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[float],
+                       accuracy: int = SKETCH_ACCURACY) -> dict[str, tuple[int, list[float | None]]]:
+    """Per column, its non-NULL values and their exact percentiles, interpolated between neighbouring values.
+
+    A sketch gives two bounds around each wanted rank.  The values below them
+    are counted, and only those between them, a few in ``accuracy``, are
+    shuffled.  The input is read three times, so pass a stored table.
+    """
+    columns, shares = list(columns), list(shares)
+    if not columns:
+        return {}
+    value = {c: F.col(c).cast("double") for c in columns}
+    # The sketch misses a rank by one in ``accuracy`` of the rows at most.
+    around = [min(max(s + d * 2 / accuracy, 0.0), 1.0) for s in shares for d in (-1, 1)]
+    sketch = rows.agg(*[F.struct(F.count(v).alias("n"), F.min(v).alias("low"), F.max(v).alias("high"), F.percentile_approx(
+        v, around, accuracy).alias("at")).alias(f"c{i}") for i, v in enumerate(value.values())]).first()
+    spans = {}
+    for i, c in enumerate(columns):
+        found = sketch[f"c{i}"]
+        for k, share in enumerate(shares if found["n"] else []):
+            at, last = share * (found["n"] - 1), found["n"] - 1
+            low = found["low"] if at * accuracy <= 3 * last else found["at"][2 * k]
+            high = found["high"] if (last - at) * accuracy <= 3 * last else found["at"][2 * k + 1]
+            # In a short column the neighbour of a rank may lie outside the sketch's bounds.
+            spans[c, k] = (found["low"], found["high"]) if last < 2 * accuracy else (low, high)
+    if not spans:
+        return {c: (0, [None] * len(shares)) for c in columns}
+    below = rows.agg(*[F.count_if(value[c] < low).alias(f"b{i}") for i, ((c, _), (low, _)) in enumerate(spans.items())]).first()
+    inside = F.array(*[F.when(value[c].between(low, high), F.struct(F.lit(i).alias("span"), value[c].alias("v")))
+                       for i, ((c, _), (low, high)) in enumerate(spans.items())])
+    counted = rows.select(F.inline(F.filter(inside, lambda e: e.isNotNull()))).groupBy("span", "v").count()
+    running = Window.partitionBy("span").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranks = []
+    for i, (c, k) in enumerate(spans):
+        at = shares[k] * (sketch[f"c{columns.index(c)}"]["n"] - 1)
+        ranks.append(F.array(*[F.lit(int(r) + 1 - below[f"b{i}"]).cast("long") for r in (at // 1, -(-at // 1))]))
+    wanted = F.element_at(F.array(*ranks), F.col("span") + 1)
+    reached = counted.withColumn("through", F.sum("count").over(running)).select(
+        "span", "v", F.posexplode(wanted).alias("side", "rank"), "through").where("through >= rank")
+    ends = {(r["span"], r["side"]): r["v"] for r in reached.groupBy("span", "side").agg(F.min("v").alias("v")).collect()}
+    out = {c: (sketch[f"c{i}"]["n"], [None] * len(shares)) for i, c in enumerate(columns)}
+    for i, (c, k) in enumerate(spans):
+        part = shares[k] * (out[c][0] - 1) % 1
+        out[c][1][k] = ends[i, 0] + part * (ends[i, 1] - ends[i, 0])
+    return out
+
+
 def medians_before(values: DataFrame, groups: Sequence[str], period: str, value: str, cuts: Column,
                    buckets: int = BUCKETS) -> DataFrame:
     """Per group and cut, the exact median of the values whose ``period`` is before the cut.

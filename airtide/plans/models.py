@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,11 +20,13 @@ from pyspark.sql import types as T
 
 from airtide.functions.metrics import regression_metrics
 from airtide.ml import explain, preprocessing, ridge, trees
+from airtide.ml.search import side_by_side
 from airtide.operators import cleaning, gaps, model_results, splits
 from airtide.plans.exploration import grid
 from airtide.plans.readings import feature_rows
 from airtide.schemas import FEATURE_COLUMNS, HORIZONS
 from airtide.session import work_path
+from airtide.sources.staging import stage
 from airtide.sources.tables import read_table
 
 TRAIN_FRACTION = 0.8
@@ -32,8 +35,8 @@ PREDICTION_COLUMNS = ["station_id", "timestamp", "horizon", "split", "prediction
 
 
 def labelled_split(spark: SparkSession, data_dir: str, fraction: float = TRAIN_FRACTION) -> DataFrame:
-    """Labelled feature rows with their chronological ``split``."""
-    return splits.with_chronological_split(cleaning.labelled_rows(feature_rows(spark, data_dir)), fraction)
+    """Labelled feature rows with their chronological ``split``, stored once for the passes of training."""
+    return stage(splits.with_chronological_split(cleaning.labelled_rows(feature_rows(spark, data_dir)), fraction), "split-rows")
 
 
 def train_rows(rows: DataFrame) -> DataFrame:
@@ -80,7 +83,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
         "station_id", "timestamp", "split", *FEATURE_COLUMNS)
 
 
-def _design(spark: SparkSession, data_dir: str, top_n: int = TOP_N):
+def design(spark: SparkSession, data_dir: str, top_n: int = TOP_N) -> tuple[DataFrame, dict[int, list[str]], dict[str, float | None]]:
+    """Labelled rows with the features of every horizon imputed, these features, and their medians."""
     rows = labelled_split(spark, data_dir)
     chosen = horizon_features(spark, data_dir, top_n)
     needed = sorted({f for fs in chosen.values() for f in fs})
@@ -96,22 +100,17 @@ def _predictions(rows: DataFrame, h: int, prediction) -> DataFrame:
 
 def ridge_forecast(spark: SparkSession, data_dir: str, alpha: float = 1.0) -> DataFrame:
     """Per horizon, ridge on the top features fitted on pooled training rows; every labelled row predicted."""
-    rows, chosen, _ = _design(spark, data_dir)
-    out = None
-    for h in HORIZONS:
-        feats = chosen[h]
-        label = f"target_aqi_{h}h"
-        m = ridge.collect_moments(train_rows(rows), feats, label)[()]
-        fit = ridge.fit_ridge(m, alpha)
-        part = _predictions(rows, h, fit.prediction(feats))
-        out = part if out is None else out.unionByName(part)
-    return out
+    rows, chosen, _ = design(spark, data_dir)
+    train = train_rows(rows)
+    moments = side_by_side(lambda h: ridge.collect_moments(train, chosen[h], f"target_aqi_{h}h")[()], HORIZONS)
+    parts = [_predictions(rows, h, ridge.fit_ridge(m, alpha).prediction(chosen[h])) for h, m in zip(HORIZONS, moments, strict=True)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def grid_search_ridge(spark: SparkSession, data_dir: str, alphas: Sequence[float] = ridge.ALPHA_GRID,
                       k: int = 5) -> DataFrame:
     """Per horizon and penalty, mean walk-forward RMSE over the training rows; the lowest is chosen."""
-    rows, chosen, _ = _design(spark, data_dir)
+    rows, chosen, _ = design(spark, data_dir)
     folded = splits.walk_forward_folds(train_rows(rows), k, keep_columns=True)
     results = []
     for h in HORIZONS:
@@ -131,7 +130,7 @@ def fit_per_horizon(fit: Callable, train: DataFrame, chosen: dict[int, list[str]
 
 
 def _tree_forecast(spark: SparkSession, data_dir: str, fit: Callable, **settings) -> DataFrame:
-    rows, chosen, _ = _design(spark, data_dir)
+    rows, chosen, _ = design(spark, data_dir)
     models = fit_per_horizon(fit, train_rows(rows), chosen, **settings)
     out = None
     for h in HORIZONS:

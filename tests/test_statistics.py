@@ -3,13 +3,16 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from airtide.ml import preprocessing, trees
 from airtide.operators.cleaning import new_rows, recent_history
 from airtide.operators.forecast_log import conformal_intervals, metrics_table
+from airtide.operators.model_results import select_winner
 from airtide.operators.profiling import correlation_matrix, histogram
+from airtide.operators.quantiles import column_percentiles
 from airtide.session import work_path
 from airtide.sources.csv_export import read_csv, write_csv
 
@@ -102,3 +105,26 @@ def test_trees_find_a_planted_step(spark, fit, settings):
     model = fit(spark.createDataFrame([*rows, (0.5, 0.5, None)], "a double, b double, y double"), ["a", "b"], "y", **settings)
     asked = spark.createDataFrame([(-0.5, 0.9), (0.5, -0.9)], "a double, b double")
     assert [r["prediction"] for r in trees.predict(model, asked).collect()] == pytest.approx([10, 50], abs=1)
+
+
+@pytest.mark.parametrize("accuracy", [10, 10_000])
+def test_percentiles_of_columns_are_exact(spark, accuracy):
+    rng = np.random.default_rng(6)
+    frame = pd.DataFrame({"a": rng.normal(size=3001), "b": rng.integers(0, 3, 3001).astype(float), "c": np.nan, "d": 7.0})
+    frame.loc[::7, "a"] = np.nan
+    frame.loc[1:, "d"] = np.nan
+    rows = spark.createDataFrame(frame.astype(object).where(frame.notna(), None), "a double, b double, c double, d double")
+    shares = [0.0, 0.25, 0.5, 0.999, 1.0]
+    got = column_percentiles(rows, list("abcd"), shares, accuracy)
+    for c in "abd":
+        values = frame[c].dropna()
+        assert got[c][0] == len(values) and got[c][1] == pytest.approx(list(np.quantile(values, shares)))
+    assert got["c"] == (0, [None] * 5)
+
+
+def test_a_model_without_every_error_never_wins(spark):
+    runs = [(1, "a", 15, h, "holdout", rmse) for h, rmse in ((24, 1.0), (48, 1.0), (72, None))]
+    runs += [(1, "b", None, h, "holdout", 9.0 + h) for h in (24, 48, 72)] + [(2, "a", 15, 24, "holdout", 1.0)]
+    table = spark.createDataFrame(runs, "run_id long, model string, n_features int, horizon int, split string, rmse double")
+    table = table.withColumns({"mae": F.lit(None).cast("double"), "r2": F.lit(None).cast("double"), "recorded_at": F.lit(DAY)})
+    assert [tuple(r) for r in select_winner(table).collect()] == [(1, "b", None, 57.0)]

@@ -1,27 +1,22 @@
 """The model catalog: versioned entries with metrics, features, medians and saved model files.
 
 The catalog is an append-only Parquet table.  A new version of a name is
-``1 +`` the largest existing version of that name.  Ridge models are saved as
-a one-row table of coefficients; tree models with MLlib's own writer.
+``1 +`` the largest existing version of that name.  Fitted models are saved as
+rows of parameters, whatever their family, so that serving reads them all alike.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airtide.schemas import MODEL_CATALOG
+from airtide.schemas import MODEL_CATALOG, MODEL_PARAMETERS
 from airtide.sources.keyed_table import table_exists
 
 CATALOG_SCHEMA = T.StructType(list(MODEL_CATALOG.fields) + [T.StructField("model_path", T.StringType())])
-RIDGE_SCHEMA = T.StructType([
-    T.StructField("intercept", T.DoubleType()), T.StructField("weights", T.ArrayType(T.DoubleType())),
-    T.StructField("features", T.ArrayType(T.StringType())),
-])
 
 
 def type_code(model_type: Column) -> Column:
@@ -61,21 +56,19 @@ def append_versions(spark: SparkSession, path: str, entries: DataFrame) -> DataF
     return appended
 
 
-def save_ridge(spark: SparkSession, path: str, intercept: float, weights, features) -> None:
-    spark.createDataFrame([(float(intercept), [float(w) for w in weights], list(features))],
-                          RIDGE_SCHEMA).write.mode("errorifexists").parquet(path)
+def add_versions(spark: SparkSession, path: str, entries: list[tuple], parameters: list[tuple], model_path: str) -> None:
+    """Store numbered versions: first their fitted parameters, under ``model_path``, then their catalog entries."""
+    spark.createDataFrame(parameters, MODEL_PARAMETERS).write.mode("errorifexists").parquet(model_path)
+    spark.createDataFrame([(*e, model_path) for e in entries], CATALOG_SCHEMA).write.mode("append").parquet(path)
 
 
-def load_ridge(spark: SparkSession, path: str):
-    return spark.read.schema(RIDGE_SCHEMA).parquet(path).first()
-
-
-def save_pipeline(model: PipelineModel, path: str) -> None:
-    model.write().save(path)
-
-
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def parameters_of(entries: DataFrame, landed: DataFrame) -> DataFrame:
+    """The parameters of a few catalog entries: from their ``model_path``, or from the ``landed`` ones if they have none."""
+    spark = entries.sparkSession
+    own = entries.select("name", "version", "model_path")
+    found = landed.join(own.where("model_path IS NULL"), ["name", "version"], "left_semi")
+    paths = sorted({r[0] for r in own.where("model_path IS NOT NULL").select("model_path").collect()})
+    return found.unionByName(spark.read.schema(MODEL_PARAMETERS).parquet(*paths)) if paths else found
 
 
 def registered_now(catalog: DataFrame) -> dt.datetime:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from airtide.functions.timeparse import parse_utc_text
 from airtide.operators import cleaning, features, feeds, forecast_log
 from airtide.operators.quantiles import median_of
-from airtide.schemas import AQ_VARIABLES, FEATURE_TABLE_SCHEMA, FORECAST_LOG, MODEL_RUNS, READING_COLUMNS, READINGS_SCHEMA
+from airtide.schemas import (AQ_VARIABLES, FEATURE_TABLE_SCHEMA, FORECAST_LOG, MODEL_RUNS, READING_COLUMNS, READINGS_SCHEMA,
+                             WEATHER_VARIABLES)
 from airtide.session import work_path
 from airtide.sources import csv_export, keyed_table, payloads, results
 from airtide.sources.tables import read_table
@@ -53,6 +54,12 @@ def feed_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_alignment(aq_decoded(spark, data_dir), weather_decoded(spark, data_dir))
 
 
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often later fetches changed a value, by its age: how far back the hourly job must fetch again."""
+    return feeds.revisions(aq_decoded(spark, data_dir), AQ_VARIABLES).unionByName(
+        feeds.revisions(weather_decoded(spark, data_dir), WEATHER_VARIABLES))
+
+
 def plausibility_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, whether the mean fine-particulate level of the joined feeds is plausible."""
     return feeds.plausibility_check(join_feeds(spark, data_dir))

@@ -83,9 +83,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = M
     wanted = targets(sizes, [weights[i % len(weights)] for i in range(len(sources))], max_epochs)
     quotas = sainte_lague(wanted, round(wanted.sum() / block))
     least = max(shard_words, sum(sizes) // MAX_SHARDS)
-    table = docs.sparkSession.createDataFrame(
+    # Spark knows the size of a stored table, so it can send a small one to the documents instead of moving these.
+    table = written(docs.sparkSession.createDataFrame(
         [(r["source"], i, r["held"], float(t), 1 + r["held"] // least) for i, (r, t) in enumerate(zip(sources, wanted, strict=True))],
-        "source string, _place int, source_size long, target double, _shards long")
+        "source string, _place int, source_size long, target double, _shards long"), "source-targets")
 
     def dealt(rows: DataFrame) -> DataFrame:
         return join_on(rows, table, ["source"], "inner").withColumns({

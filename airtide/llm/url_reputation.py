@@ -8,6 +8,8 @@ blocked if its host's share is above a limit with enough certainty.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,11 @@ RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block
 MAX_BLOCKED = 0.5
 # Standard deviations by which the estimate must exceed the limit.
 CERTAINTY = 1.645
-# What is known of other hosts never outweighs this many pages of a host's own.
-MAX_PRIOR_PAGES = 20.0
+# Common suffixes of more than one label, under which domains are registered.
+SUFFIXES = ("ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au",
+            "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "edu.au",
+            "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk", "ne.jp", "net.au", "net.br", "net.cn", "or.jp", "or.kr",
+            "org.au", "org.br", "org.cn", "org.uk")
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -61,17 +66,38 @@ def reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def _prior_strength(own: DataFrame) -> float:
-    """Pages that the prior counts for: few if the rates differ widely, many if they are alike."""
-    rate = F.col("_blocked") / F.col("_n")
-    mean, spread, noise = own.where("_n > 0").agg(
-        F.sum("_blocked") / F.sum("_n"), F.var_pop(rate), F.avg(1 / F.col("_n"))).first()
-    if mean is None:
+    """Pages that the prior counts for: few if the rates differ by more than chance, many if they do not.
+
+    From the correlation of outcomes within a group (the moments of a
+    beta-binomial distribution).  It is at least one page, and at most all pages seen.
+    """
+    n, blocked = F.col("_n").cast("double"), F.col("_blocked").cast("double")
+    pages, found, squares, within, groups = own.where("_n > 0").agg(
+        F.sum(n), F.sum(blocked), F.sum(n * n), F.sum(blocked * blocked / n), F.count(F.lit(1))).first()
+    if not pages:
+        return 1.0
+    single = found / pages * (1 - found / pages)
+    chance = single * (groups - 1)
+    alike = single * (pages - squares / pages) - chance
+    if alike <= 1e-9 * pages:
         return 1.0
-    single = mean * (1 - mean)
-    return float(min(max(single / max(spread - single * noise, 1e-6) - 1, 1.0), MAX_PRIOR_PAGES))
+    excess = (within - found * found / pages - chance) / alike
+    return max(1.0, min(1 / excess - 1, pages) if excess > 0 else pages)
 
 
-def judge(pages: DataFrame, rules: dict[str, str] = RULES, max_blocked: float = MAX_BLOCKED) -> DataFrame:
+def levels(host: Column, suffixes: Sequence[str] = SUFFIXES) -> dict[str, Column]:
+    """The suffix of a host, the longest of ``suffixes`` or else its last label, and its registered domain, one label more."""
+    labels = F.split(host, r"\.", -1)
+    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), F.lit(n)), ".")
+    suffix, domain = last(1), last(2)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        fits = last(n).isin([s for s in suffixes if s.count(".") + 1 == n])
+        suffix, domain = F.when(fits, last(n)).otherwise(suffix), F.when(fits, last(n + 1)).otherwise(domain)
+    return {"suffix": suffix, "domain": domain}
+
+
+def judge(pages: DataFrame, rules: dict[str, str] = RULES, max_blocked: float = MAX_BLOCKED,
+          suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for each row of ``pages(page_id, url)``.
 
     ``verdict`` is ``allow`` or ``block``: the rule's, else that of the host's
@@ -81,11 +107,9 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES, max_blocked: float =
     urls = pages.select("page_id", *[c.alias(k) for k, c in parts(F.col("url")).items()])
     decided = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
     urls = urls.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn("decided", decided)
-    labels = F.split("host", r"\.", -1)
-    last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), F.lit(n)), ".")
     outcomes = written(urls.groupBy("host").agg(
         F.count("decided").alias("n"), F.count_if(F.col("decided") == "block").alias("blocked")).select(
-        last(1).alias("suffix"), last(2).alias("domain"), "host", "n", "blocked"), "host-outcomes")
+        *[c.alias(k) for k, c in levels(F.col("host"), suffixes).items()], "host", "n", "blocked"), "host-outcomes")
     known = reputation(outcomes).select("host", F.when(
         F.col("share") - CERTAINTY * F.col("deviation") > max_blocked, "block").otherwise("allow").alias("reputed"))
     return urls.join(known, "host", "left").select(

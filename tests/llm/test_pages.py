@@ -104,3 +104,28 @@ def test_copies_over_file_borders_all_come_back(spark, tmp_path):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = warc.read(spark, warc.write(pages, str(tmp_path / "copies"), roll_bytes=1)).collect()
     assert sorted(r["url"] for r in got) == sorted(url for _, url, _ in rows)
+
+
+def test_shares_equal_a_plain_calculation(spark):
+    hosts = {"a.x.co.uk": (40, 38), "b.x.co.uk": (10, 9), "y.co.uk": (30, 1), "z.com": (5, 0), "w.com": (0, 0), "co.uk": (1, 1)}
+    rows = spark.createDataFrame([(h, *c) for h, c in hosts.items()], "host string, n long, blocked long")
+    names = {r["host"]: (r["suffix"], r["domain"]) for r in rows.select(
+        "host", *[c.alias(k) for k, c in url_reputation.levels(rows["host"]).items()]).collect()}
+    assert names == {"a.x.co.uk": ("co.uk", "x.co.uk"), "b.x.co.uk": ("co.uk", "x.co.uk"), "y.co.uk": ("co.uk", "y.co.uk"),
+                     "z.com": ("com", "z.com"), "w.com": ("com", "w.com"), "co.uk": ("co.uk", "co.uk")}
+
+    share = dict.fromkeys(hosts, 49 / 86)
+    for level in (lambda h: names[h][0], lambda h: names[h][1], lambda h: h):
+        groups = {}
+        for h, (n, blocked) in hosts.items():
+            total = groups.setdefault(level(h), [0, 0])
+            total[0], total[1] = total[0] + n, total[1] + blocked
+        seen = [(n, b) for n, b in groups.values() if n]
+        pages, p = sum(n for n, _ in seen), sum(b for _, b in seen) / sum(n for n, _ in seen)
+        apart = sum(n * (b / n - p) ** 2 for n, b in seen) - p * (1 - p) * (len(seen) - 1)
+        within = apart / (p * (1 - p) * (pages - sum(n * n for n, _ in seen) / pages - (len(seen) - 1)))
+        strength = max(1, min(1 / within - 1, pages)) if within > 0 else pages
+        share = {h: (groups[level(h)][1] + strength * share[h]) / (groups[level(h)][0] + strength) for h in hosts}
+    outcomes = rows.select(*[c.alias(k) for k, c in url_reputation.levels(rows["host"]).items()], "host", "n", "blocked")
+    found = {r["host"]: r["share"] for r in url_reputation.reputation(outcomes).collect()}
+    assert found == pytest.approx(share)

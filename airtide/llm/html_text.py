@@ -2,15 +2,18 @@
 
 A small tree is built with the tags that authors leave out.  Hidden elements
 are skipped, blocks stand apart, list items carry marks, and table cells line
-up in columns.
+up in columns, also those that span several columns or rows.  A table that would
+need far more blanks than it has text has its cells as lines instead, so
+the text of a page is at most ``PADDING`` times as long as the page.
 """
 
 from __future__ import annotations
 
+import io
 import re
+from bisect import bisect_left
 from collections.abc import Generator, Iterable
 from html.parser import HTMLParser
-from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from airtide.llm.common import text_of
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style template noscript iframe object svg canvas select datalist audio video".split())
+HIDDEN = set("head script style template noscript iframe object canvas datalist audio video title defs symbol".split())
 BLOCKS = set("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table ul""".split())
 SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
@@ -27,27 +30,62 @@ SPACED = set("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+    "option": ({"option"}, {"select"}), "optgroup": ({"optgroup", "option"}, {"select"}),
     "tbody": ({"thead", "tbody", "tr"}, {"table"}), "tfoot": ({"thead", "tbody", "tr"}, {"table"}),
 }
 CLOSES_P = BLOCKS - {"html", "body", "li", "dt", "dd", "summary", "legend"}
-INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# Whether a drawing shows the text inside of these; other elements do as the one around them.
+DRAWN = {"svg": False, "text": True, "foreignobject": True}
+# Characters of a laid out table for each character of its text, at most.
+PADDING = 20
+# The most columns and rows that browsers let a cell span.
+MOST_COLUMNS, MOST_ROWS = 1000, 65534
 BLANKS = re.compile(r"[ \t\n\f\r]+")
 # Tags that end across open cells, up to their table.
 TABLE_PARTS = set("table thead tbody tfoot tr td th".split())
 
 
 class Node(list):
-    """An element: its children in order, text among them as ``str``."""
+    """An element: its children in order, text among them as ``str``.
 
-    def __init__(self, tag: str, hidden: bool = False):
+    A ``hidden`` element is left out whole.  One that is not ``visible`` or not
+    ``drawn`` only loses its own text: elements inside may be visible again.
+    """
+
+    def __init__(self, tag: str, given: dict[str, str | None], around: Node | None = None):
         super().__init__()
-        self.tag, self.hidden = tag, hidden
+        self.tag, self.given = tag, given
+        style = given.get("style") or ""
+        said = VISIBILITY.findall(style)
+        self.hidden = tag in HIDDEN or "hidden" in given or bool(NOT_SHOWN.search(style))
+        self.visible = said[-1].lower() == "visible" if said else around is None or around.visible
+        self.drawn = DRAWN.get(tag, around is None or around.drawn)
+
+    def span(self, name: str, most: int) -> int:
+        """How many columns or rows a cell takes; a ``rowspan`` of 0 means all that follow."""
+        given = re.match(r"\s*(\d{1,9})", self.given.get(name) or "", re.A)
+        return min(int(given[1]) or (most if name == "rowspan" else 1), most) if given else 1
+
+    def options(self) -> list[Node]:
+        """The options of a ``select`` that the page shows: its chosen or first one, or all of a list box."""
+        found, left = [], [self]
+        while left:
+            node = left.pop()
+            if node.tag == "option":
+                found.append(node)
+            else:
+                left += [c for c in reversed(node) if isinstance(c, Node) and not c.hidden]
+        if "multiple" in self.given or self.span("size", MOST_ROWS) > 1:
+            return found
+        return ([o for o in found if "selected" in o.given] or found[:1])[-1:]
 
 
 class Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [Node("html")]
+        self.open = [Node("html", {})]
         # Where the elements of each tag stand in ``open``.
         self.depths: dict[str, list[int]] = {}
 
@@ -58,8 +96,7 @@ class Tree(HTMLParser):
             self._close({"p"}, {"td", "th", "table", "li"})
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
-        given = dict(attrs)
-        node = Node(tag, tag in HIDDEN or "hidden" in given or bool(INVISIBLE.search(given.get("style") or "")))
+        node = Node(tag, dict(attrs), self.open[-1])
         self.open[-1].append(node)
         if tag not in VOID:
             self.depths.setdefault(tag, []).append(len(self.open))
@@ -69,7 +106,8 @@ class Tree(HTMLParser):
         self._close({tag}, ({"table"} if tag in TABLE_PARTS else {"td", "th", "table"}) - {tag})
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].append(data)
+        if self.open[-1].visible and self.open[-1].drawn:
+            self.open[-1].append(data)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         depth = self._last(tags)
@@ -141,22 +179,30 @@ class Page:
                     self.write(text, exact=True)
                     self.breaks(lines)
                 self.breaks(2)
+            elif node.tag == "select":
+                for option in node.options():
+                    self.breaks(int("multiple" in node.given))
+                    self.blank = True
+                    yield self.render(option, "option")
+                self.blank = True
             else:
                 lines = 2 if node.tag in SPACED else 1 if node.tag in BLOCKS else 0
                 self.breaks(lines)
-                if node.tag == "li":
-                    number += 1
+                number += node.tag == "li"
+                if node.tag == "li" and node.visible:
                     self.write(f"{number}. " if parent == "ol" else "- ")
                     self.blank = True
+                self.blank |= node.tag in DRAWN
                 yield self.render(node, "pre" if parent == "pre" else node.tag)
+                self.blank |= node.tag in DRAWN
                 self.breaks(lines)
 
 
 def table_parts(table: Node) -> Generator:
     """Texts of the table, each with the line breaks around it; text outside of cells comes first.
 
-    Cells are padded to the width of their column, line by line.  In a row where
-    a cell holds several blocks, the cells follow each other as blocks instead.
+    Cells start where their column does, line by line.  In a row where a cell
+    holds several blocks, the cells follow each other as blocks instead.
     """
     rows, loose = [], Page()
 
@@ -174,7 +220,7 @@ def table_parts(table: Node) -> Generator:
                     if not cell.hidden:
                         page = Page()
                         yield page.render(cell, cell.tag)
-                        rows[-1].append(page)
+                        rows[-1].append((page, cell.span("colspan", MOST_COLUMNS), cell.span("rowspan", MOST_ROWS)))
             elif child.tag in ("thead", "tbody", "tfoot"):
                 yield visit(child)
             else:
@@ -183,20 +229,70 @@ def table_parts(table: Node) -> Generator:
 
     yield visit(table)
     parts, aligned = [("".join(loose.out), 1)], []
-    for row in rows:
-        texts = ["".join(cell.out) for cell in row]
-        if any(cell.blocks for cell in row):
+    for row, places in zip(rows, placed([[cell[1:] for cell in row] for row in rows]), strict=True):
+        texts = ["".join(page.out) for page, *_ in row]
+        if any(page.blocks for page, *_ in row):
             parts += [(text, 2) for text in texts]
         else:
-            aligned.append((len(parts), list(zip_longest(*[text.split("\n") for text in texts], fillvalue=""))))
+            aligned.append((len(parts), [(*place, text.split("\n")) for place, text in zip(places, texts, strict=True)]))
             parts.append(("", 1))
-    widths = [max(map(len, column)) for column in zip_longest(
-        *[line for _, lines in aligned for line in lines], fillvalue="")]
-    for at, lines in aligned:
-        parts[at] = "\n".join("  ".join(c.ljust(w) for c, w in zip(line, widths, strict=False)).rstrip() for line in lines), 1
+    for (at, _), text in zip(aligned, lined_up([cells for _, cells in aligned]), strict=True):
+        parts[at] = text, 1
     return parts
 
 
+def placed(rows: list[list[tuple[int, int]]]) -> Iterable[list[tuple[int, int]]]:
+    """The first column of each cell and the one after its last, from the columns and rows that cells span."""
+    held: list[tuple[int, int, int]] = []
+    for at, row in enumerate(rows):
+        held = [h for h in held if h[2] > at]
+        column, taken, places, new = 0, iter(held), [], []
+        block = next(taken, None)
+        for columns, deep in row:
+            while block and block[0] <= column:
+                column, block = max(column, block[1]), next(taken, None)
+            places.append((column, column + columns))
+            if deep > 1:
+                if new and new[-1][1:] == (column, at + deep):
+                    column = new.pop()[0]
+                new.append((column, places[-1][1], at + deep))
+            column = places[-1][1]
+        held = sorted(held + new) if new else held
+        yield places
+
+
+def lined_up(rows: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+    """The text of each row of cells (first column, column after the last, lines) with all columns aligned."""
+    columns = sorted({first for row in rows for first, _, _ in row})
+    reach: dict[int, list[tuple[int, int]]] = {}
+    for first, end, lines in (cell for row in rows for cell in row):
+        reach.setdefault(bisect_left(columns, end), []).append((first, max(map(len, lines)) + 2))
+    starts: dict[int, int] = {}
+    for i, column in enumerate(columns):
+        starts[column] = max([starts[first] + width for first, width in reach.get(i, [])]
+                             + [starts[columns[i - 1]] if i else 0])
+    size, laid_out = 0, []
+    for row in rows:
+        laid_out.append([[] for _ in range(max((len(lines) for *_, lines in row), default=0))])
+        for first, _, lines in row:
+            for out, part in zip(laid_out[-1], lines, strict=False):
+                if part:
+                    out.append((starts[first], part))
+                size += len(part) + 1
+    if sum(line[-1][0] + len(line[-1][1]) for row in laid_out for line in row if line) > PADDING * size:
+        return ["\n".join(line for *_, lines in row for line in lines if line) for row in rows]
+    texts = []
+    for row in laid_out:
+        out = []
+        for line in row:
+            text = io.StringIO()
+            for start, part in line:
+                text.write(" " * (start - text.tell()) + part)
+            out.append(text.getvalue())
+        texts.append("\n".join(out))
+    return texts
+
+
 def rendered(node: Node) -> Generator:
     page = Page()
     yield page.render(node, node.tag)

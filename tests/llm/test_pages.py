@@ -24,12 +24,37 @@ from airtide.session import work_path
     ("<table><tr><td>menu<td><p>one<p>two<ul><li>a<li>b</ul><pre>x\n  y</pre><tr><td>k<td>v</table>",
      "menu\n\none\n\ntwo\n\n- a\n- b\n\nx\n  y\n\nk  v"),
     ("<table><tr><td>a<br>bcd<td>x<br>y<tr><td><p>e</p><td>z</table>", "a    x\nbcd  y\ne    z"),
+    ("<table><tr><th colspan=2>both<th>c<tr><td>a<td>b<td>c</table>", "both  c\na  b  c"),
+    ("<table><tr><td>k<td colspan=2>wide text<td>e<tr><td>k<td>b<td>c<td>e</table>", "k  wide text  e\nk  b  c       e"),
+    ("<table><tr><td rowspan=2>r<td>x<tr><td>y<tr><td>z<td>w</table>", "r  x\n   y\nz  w"),
+    ("<table><tr><td>a<td rowspan=0>r<td>x<tr><td>b<td>y</table>", "a  r  x\nb     y"),
+    ("<table><tr><td colspan=9999>a<td>b<tr><td colspan=x>c</table>", "a  b\nc"),
+    ("see<svg><title>no</title><text>label <tspan>two</tspan></text><desc>no</desc></svg>after", "see label two after"),
+    ("pick <select><option>a<option selected>b<option>c</select> now", "pick b now"),
+    ("pick <select><optgroup><option>a<option>b</select> now", "pick a now"),
+    ("<select multiple><option>a<option>b</select>", "a\nb"),
+    ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b><ul><li>no</ul></div>", "yes"),
     ("<i>" * 200 + "<div hidden><div>no</div>no</div>yes", "yes"),
 ])
 def test_visible_text(html, text):
     assert html_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize("html", [
+    "<table>" + "<tr><td>a<td>b" * 5000 + "<tr><td>" + "x" * 40000 + "<td>y</table>",
+    "<table><tr>" + "<td>a" * 5000 + "<td>b" + "<br>c" * 5000 + "</table>",
+    "<table><tr>" + "<td rowspan=9999>a" * 5000 + "<tr><td>b" * 5000 + "</table>",
+])
+def test_wide_tables_are_not_padded_beyond_a_multiple_of_their_text(html):
+    text = html_text.visible_text(html)
+    assert len(text) < 3 * len(html)
+    assert sorted("".join(text.split())) == sorted("".join(re.sub("<[^>]*>", "", html).split()))
+
+
+def test_no_pages(spark):
+    assert html_text.extract(spark.createDataFrame([], "page_id long, html string")).collect() == []
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "<p>é", "y")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extract(pages).orderBy("page_id").collect()] == [(1, None, ""), (2, "<p>é", "é")]

@@ -12,17 +12,13 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airtide.functions.metrics import regression_metrics
 from airtide.ml import explain, preprocessing, ridge, trees
 from airtide.ml.search import side_by_side
-from airtide.operators import cleaning, gaps, model_results, splits
-from airtide.plans.exploration import grid
+from airtide.operators import cleaning, model_results, splits
 from airtide.plans.readings import feature_rows
 from airtide.schemas import FEATURE_COLUMNS, HORIZONS
 from airtide.session import work_path
@@ -155,44 +151,6 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("split") == "holdout").groupBy("horizon").agg(*[v.alias(k) for k, v in m.items()])
 
 
-def score_sequences(windows: DataFrame, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Apply a trained three-output sequence model to windows; metrics per horizon.
-
-    ``predict`` maps a float array of shape (rows, lookback, features) to
-    (rows, 3); it runs on Arrow batches in ``mapInPandas``, so windows are
-    scored where they are and only three numbers per window come back.
-    """
-    def scored(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack([np.stack(list(w)) for w in pdf["x"]]).astype(np.float32)
-            pred = np.asarray(predict(x), dtype=float)
-            y = np.stack(list(pdf["y"])).astype(float)
-            for i, h in enumerate(HORIZONS):
-                yield pd.DataFrame({"horizon": h, "prediction": pred[:, i], "actual": y[:, i]})
-
-    schema = T.StructType([T.StructField("horizon", T.IntegerType()), T.StructField("prediction", T.DoubleType()),
-                           T.StructField("actual", T.DoubleType())])
-    pairs = windows.select("x", "y").mapInPandas(scored, schema)
-    m = regression_metrics(F.col("prediction"), F.col("actual"))
-    return pairs.groupBy("horizon").agg(*[v.alias(k) for k, v in m.items()])
-
-
-def persistence_sequence_model(aqi_index: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A three-output sequence model that forecasts the last index value of each window at every horizon."""
-    def predict(x: np.ndarray) -> np.ndarray:
-        last = x[:, -1, aqi_index]
-        return np.stack([last] * len(HORIZONS), axis=1)
-    return predict
-
-
-def score_sequences_job(spark: SparkSession, data_dir: str, lookback: int = 48) -> DataFrame:
-    """Per horizon, metrics of the persistence sequence model over the 48-hour windows."""
-    windows = gaps.sequence_windows(gaps.interpolate_gaps(grid(spark, data_dir)), FEATURE_COLUMNS, lookback)
-    return score_sequences(windows, persistence_sequence_model(FEATURE_COLUMNS.index("aqi")))
-
-
 def shap_importance(spark: SparkSession, data_dir: str, **boosted_settings) -> DataFrame:
     """Per horizon, features ranked by mean absolute TreeSHAP attribution of the boosted model.
 

@@ -1,7 +1,8 @@
 """Secret scanning over content-addressed texts, with a ledger of what has been scanned.
 
 A text is scanned once per rule version however many documents hold it and
-however often the scan runs; findings are joined back to every document.
+however often the scan runs; findings are joined back to every document.  The
+ledger holds places and hashes of secrets, never the secrets themselves.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airtide.llm.common import counts, listed, of_kind, text_of, with_matches
 
-FINDINGS = "array<struct<kind:string,start:int,end:int,value:string>>"
+FINDINGS = "array<struct<kind:string,start:int,end:int,digest:string>>"
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,9 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
 
     ``ledger`` is the folder of a Parquet table that belongs to this operator;
     it is created when absent and only ever appended to.  Findings have
-    ``kind, start, end, value`` (code points, end exclusive), ordered by start
-    and then by the order of ``rules``.  NULL text counts as empty.
+    ``kind, start, end, digest`` (code points, end exclusive; the SHA-256 of the
+    match), ordered by start and then by the order of ``rules``.  NULL text
+    counts as empty.
     """
     blob = F.unhex(F.sha2(text_of("text"), 256))
     update_ledger(docs.select(blob.alias("blob"), text_of("text").alias("text")), ledger, rules)
@@ -54,26 +56,27 @@ def scan(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataF
     current = found.where(F.concat_ws("@", "f.kind", "f.version").isin([r.key for r in rules]))
     rank = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("f.kind"))
     each = current.groupBy("blob").agg(F.array_sort(F.collect_set(
-        F.struct("f.start", rank.alias("rank"), "f.end", "f.kind", "f.value"))).alias("findings"))
+        F.struct("f.start", rank.alias("rank"), "f.end", "f.kind", "f.digest"))).alias("findings"))
     joined = docs.select("doc_id", blob.alias("blob")).join(each, "blob", "left")
     plain = F.transform("findings", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"),
-                                                       f["end"].alias("end"), f["value"].alias("value")))
+                                                       f["end"].alias("end"), f["digest"].alias("digest")))
     return joined.select("doc_id", F.coalesce(plain, F.array().cast(FINDINGS)).alias("findings"))
 
 
 def update_ledger(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
     """Scan the pairs of ``texts(blob, text)`` and rule version that the ledger lacks, and append them."""
     every = F.array(*[F.lit(r.key) for r in rules])
-    unseen = texts.dropDuplicates(["blob"])
     seen = _ledger(texts, ledger)
     if seen is None:
-        unseen = unseen.withColumn("rules", every)
+        unseen = texts.dropDuplicates(["blob"]).withColumn("rules", every)
     else:
         done = seen.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(
             F.collect_set("rule").alias("done"))
-        unseen = (unseen.join(done, "blob", "left")
-                  .withColumn("rules", F.array_except(every, F.coalesce("done", F.array().cast("array<string>"))))
-                  .where(F.size("rules") > 0))
+        # Hashes tell which texts are due; the others need not be read again.
+        due = (texts.select("blob").distinct().join(done, "blob", "left")
+               .select("blob", F.array_except(every, F.coalesce("done", F.array().cast("array<string>"))).alias("rules"))
+               .where(F.size("rules") > 0))
+        unseen = texts.join(due, "blob").dropDuplicates(["blob"])
     # A rule that has seen the text gets none of it to read.
     pending = {r: F.when(F.array_contains("rules", r.key), F.col("text")).otherwise("") for r in rules}
     for rule, text in pending.items():
@@ -91,7 +94,9 @@ def _valid(rule: Rule) -> Column:
     spans = F.col(f"_{rule.kind}")
     if rule.least:
         spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["value"], rule.pattern, 1)) >= rule.least)
-    return F.transform(of_kind(spans, rule.kind), lambda s: s.withField("version", F.lit(rule.version)))
+    return F.transform(of_kind(spans, rule.kind), lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"], 256).alias("digest"),
+        F.lit(rule.version).alias("version")))
 
 
 def _ledger(near: DataFrame, ledger: str) -> DataFrame | None:

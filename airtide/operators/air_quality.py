@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtide.functions import air_index as ai
@@ -65,7 +65,11 @@ AVERAGING_HOURS = {"pm2_5": 24, "pm10": 24, "o3": 8, "co": 8, "no2": 1, "so2": 1
 
 def pollutant_averages(readings: DataFrame, keys: Sequence[str] = SERIES_KEY,
                        block_seconds: int = 7 * 86400) -> DataFrame:
-    """Per reading at time t, means over the station's readings in (t - P, t] by time, not rows."""
+    """Per reading at time t, means over the station's readings in (t - P, t] by time, not rows.
+
+    A mean is the difference of two running sums, up to t and up to t - P, so
+    the cost is linear in the readings however many of them fall into P.
+    """
     keys = list(keys)
     longest = max(AVERAGING_HOURS.values()) * 3600
 
@@ -76,8 +80,12 @@ def pollutant_averages(readings: DataFrame, keys: Sequence[str] = SERIES_KEY,
             if hours == 1:
                 cols[name] = F.col(p).cast("double")
             else:
-                reach = hours * 3600 * MICROS - 1
-                cols[name] = F.avg(F.col(p).cast("double")).over(spec.rangeBetween(-reach, 0))
+                value = F.col(p).cast("double")
+                until_now = spec.rangeBetween(Window.unboundedPreceding, 0)
+                too_old = spec.rangeBetween(Window.unboundedPreceding, -hours * 3600 * MICROS)
+                n = F.count(value).over(until_now) - F.count(value).over(too_old)
+                total = F.sum(value).over(until_now) - F.coalesce(F.sum(value).over(too_old), F.lit(0.0))
+                cols[name] = F.when(n > 0, total / n)
         return frame.withColumns(cols)
 
     out = range_windows(readings.select(*keys, "timestamp", *POLLUTANTS), keys, compute, before_seconds=longest,

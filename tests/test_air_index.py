@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtide.functions import air_index as ai
-from airtide.operators import forecast_log
+from airtide.operators import air_quality, forecast_log
 
 
 def _one_column(spark, values, name="v"):
@@ -82,3 +82,15 @@ def test_forecast_band_with_and_without_rmse(spark):
     assert point["lower"] == 0.0 and abs(point["upper"] - 22.8) < 1e-9
     assert got[(2, dt.datetime(2024, 5, 2))]["upper"] == 10.0
     assert got[(1, dt.datetime(2024, 5, 1))]["value"] == 10.0
+
+
+def test_averages_of_dense_readings_use_growing_frames(spark):
+    rows = [(1, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), None if h == 3 else float(h), *[0.0] * 5) for h in range(60)]
+    df = spark.createDataFrame(rows, "station_id long, timestamp timestamp, pm2_5 float, pm10 float, no2 float, o3 float, "
+                                     "so2 float, co float")
+    out = air_quality.pollutant_averages(df, block_seconds=86400)
+    got = [r["pm2_5_24h"] for r in out.orderBy("timestamp").collect()]
+    kept = [[v for v in range(max(0, h - 23), h + 1) if v != 3] for h in range(60)]
+    assert got == pytest.approx([sum(k) / len(k) for k in kept])
+    # A frame with two moving ends would add up all readings of the period again for each reading.
+    assert "RangeFrame, -" not in out._jdf.queryExecution().executedPlan().toString()

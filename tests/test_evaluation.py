@@ -44,6 +44,28 @@ def test_chronological_split_counts(spark):
     assert {r["split"]: r["count"] for r in got} == {"train": 14553, "holdout": 3639}
 
 
+def test_rows_are_split_where_they_are(spark):
+    rows = _rows(spark, 50).withColumn("reading", F.rand(1))
+    for parts in (splits.with_chronological_split(rows), splits.walk_forward_folds(rows, 5, keep_columns=True)):
+        assert "hashpartitioning" not in parts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_splits_count_rows_of_repeated_times_and_unnamed_stations(spark):
+    hours = [0, 1, 2, 2, 2, 2, 3, 30, 30, 31]
+    rows = spark.createDataFrame([(s, dt.datetime(2024, 1, 1) + dt.timedelta(hours=h), i) for s in (1, None)
+                                  for i, h in enumerate(hours)], "station_id long, timestamp timestamp, i int")
+    for fraction, gap in ((0.4, 0), (0.8, 0), (0.3, 2), (1.0, 0), (0.0, 0)):
+        cut = int(10 * fraction)
+        got = splits.with_chronological_split(rows, fraction, gap).collect()
+        for station in (1, None):
+            own = [(r["split"], r["timestamp"].hour + 24 * (r["timestamp"].day - 1)) for r in got if r["station_id"] == station]
+            assert sorted(h for part, h in own if part == "train") == hours[:cut]
+            assert sorted(h for part, h in own if part == "holdout") == hours[cut + gap:]
+    folds = splits.walk_forward_folds(rows, 3).groupBy("station_id", "fold", "role").count().collect()
+    assert sorted((r["fold"], r["role"], r["count"]) for r in folds if r["station_id"] is None) == [
+        (0, "test", 2), (0, "train", 4), (1, "test", 2), (1, "train", 6), (2, "test", 2), (2, "train", 8)]
+
+
 def test_three_way_split_counts(spark):
     got = splits.three_way_split(_rows(spark, 100)).groupBy("split").count().collect()
     assert {r["split"]: r["count"] for r in got} == {"train": 76, "validation": 9, "holdout": 15}

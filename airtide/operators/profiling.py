@@ -7,8 +7,10 @@ is scanned once however many columns are profiled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,21 +94,51 @@ def _pearson(x: str, y: str):
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregation of co-moments (``regr_sxy`` and friends) per unordered
-    pair; ``try_divide`` gives NULL for a constant column.  Mirrored pairs
-    share one value and the diagonal is exactly 1 where defined.
+    Each task adds up products of all columns at once, as matrix products over
+    Arrow batches, so that more pairs hardly cost more.  Values are taken from
+    their column's mean, for stability.  A column that is constant where the other
+    is known gives NULL; mirrored pairs share one value and the diagonal is
+    exactly 1 where defined.  The input is read twice, so pass a stored table.
     """
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    summary = rows.agg(*[_pearson(a, b).alias(f"{a}|{b}") for a, b in pairs])
-    entries = []
-    for a, b in pairs:
-        s = F.col(f"`{a}|{b}`")
-        r = F.when(s["n"] >= 2, F.when(F.lit(a == b), F.when(s["sxx"] > 0, F.lit(1.0))).otherwise(s["r"]))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), s["n"].alias("n"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), s["n"].alias("n"),
-                                    r.alias("r")))
-    return summary.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    columns = list(columns)
+    numbers = rows.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    centre = np.array([m or 0.0 for m in numbers.agg(*[F.avg(c) for c in numbers.columns]).first()])
+    first, second = np.triu_indices(len(columns))
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total, square, product = (np.zeros((len(centre), len(centre))) for _ in range(4))
+        low, high = np.full(n.shape, np.inf), np.full(n.shape, -np.inf)
+        for batch in (b for b in batches if b.num_rows):
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x = np.where(known, np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - centre, 0.0)
+            there = known.astype(float)
+            n += there.T @ there
+            total += x.T @ there
+            square += (x * x).T @ there
+            product += x.T @ x
+            for j in range(len(centre)):
+                both = known & known[:, [j]]
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0))
+        sums = {"a": (first, second), "b": (second, first)}
+        yield pa.RecordBatch.from_pydict({
+            "a": first, "b": second, "n": n[first, second].astype(int), "xy": product[first, second],
+            **{f"{kind}_{side}": of[at] for side, at in sums.items()
+               for kind, of in (("sum", total), ("square", square), ("low", low), ("high", high))}})
+
+    kinds = {f"{kind}_{side}": add for side in "ab" for kind, add in (("sum", F.sum), ("square", F.sum), ("low", F.min), ("high", F.max))}
+    schema = "a long, b long, n long, xy double, " + ", ".join(f"{k} double" for k in kinds)
+    totals = numbers.mapInArrow(added, schema).groupBy("a", "b").agg(
+        F.sum("n").alias("n"), F.sum("xy").alias("xy"), *[add(k).alias(k) for k, add in kinds.items()])
+    pairs = rows.sparkSession.createDataFrame([(int(i), int(j)) for i, j in zip(first, second, strict=True)], "a long, b long")
+    spread = [F.greatest(F.col(f"square_{s}") - F.try_divide(F.col(f"sum_{s}") * F.col(f"sum_{s}"), "n"), F.lit(0.0)) for s in "ab"]
+    r = F.try_divide(F.col("xy") - F.try_divide(F.col("sum_a") * F.col("sum_b"), "n"), F.sqrt(spread[0] * spread[1]))
+    varied = (F.col("n") >= 2) & (F.col("high_a") > F.col("low_a")) & (F.col("high_b") > F.col("low_b"))
+    name = F.array(*[F.lit(c) for c in columns])
+    sides = [F.struct(name[F.col(i)].alias("col_a"), name[F.col(j)].alias("col_b")) for i, j in (("a", "b"), ("b", "a"))]
+    return pairs.join(totals, ["a", "b"], "left").select(
+        F.inline(F.array_distinct(F.array(*sides))), F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        F.when(varied, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(r)).alias("r"))
 
 
 def target_correlation_ranking(rows: DataFrame, features: Sequence[str], target: str = "target_aqi_24h") -> DataFrame:

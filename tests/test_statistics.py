@@ -43,6 +43,17 @@ def test_histogram_counts_edges_constants_and_missing_columns(spark):
     assert not [k for k in found if k[0] == "c"]
 
 
+def test_correlations_of_all_pairs_are_few_aggregates(spark):
+    rows = spark.createDataFrame([(float(i), float(i * i), 7.1 if i % 2 else None, 3.0 + i % 2) for i in range(9)],
+                                 "a double, b double, c double, d double")
+    matrix = correlation_matrix(rows, ["a", "b", "c", "d"])
+    assert "regr_" not in matrix._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in matrix.collect()}
+    assert len(found) == 16 and found["a", "a"] == (9, 1.0) and found["a", "b"] == found["b", "a"]
+    # c is constant, and so is d where c is known.
+    assert found["c", "a"] == found["d", "c"] == (4, None)
+
+
 def test_correlations_use_complete_pairs(spark):
     rows = spark.createDataFrame([(1.0, 2.0, 4.0, 1.0), (2.0, 4.0, 3.0, 1.0), (3.0, None, 2.0, 1.0), (4.0, 8.0, 9.0, 1.0)],
                                  "a double, b double, c double, d double")

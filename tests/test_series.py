@@ -43,3 +43,9 @@ def test_cleaning_moves_each_reading_once(spark, small):
     moves = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     # The other two move only counts per day.
     assert len(moves) == 3 and sum("_blk" in line for line in moves) == 1
+
+
+def test_long_series_are_cut_without_settings(spark):
+    rows = spark.range(200_000).select(F.lit(1).alias("station_id"), F.timestamp_seconds(F.col("id") * 60).alias("timestamp"))
+    days = series.long_series_days(rows, ["station_id"], "timestamp", series.block_rows_setting(rows))
+    assert days.select("_start").distinct().count() == 2
